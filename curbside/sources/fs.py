@@ -1,0 +1,88 @@
+"""Small file-system helpers over the Hadoop FileSystem the session uses.
+
+They work on any path scheme the cluster supports (HDFS, object stores,
+local files), which is what commit logs and batch publishing need: list,
+rename and write small text files.  Nothing here deletes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return _path(spark, path).getFileSystem(conf)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(_fs(spark, path).exists(_path(spark, path)))
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    _fs(spark, path).mkdirs(_path(spark, path))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the direct children of a folder (empty if it does not exist)."""
+    fs = _fs(spark, folder)
+    p = _path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def list_files_recursive(spark: SparkSession, folder: str) -> list[str]:
+    """Fully qualified paths of all files below a folder."""
+    fs = _fs(spark, folder)
+    p = _path(spark, folder)
+    if not fs.exists(p):
+        return []
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        out.append(str(it.next().getPath().toString()))
+    return sorted(out)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    fs = _fs(spark, path)
+    return str(fs.makeQualified(_path(spark, path)).toString())
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename src to dst; False when dst exists (no overwrite)."""
+    fs = _fs(spark, dst)
+    parent = _path(spark, dst).getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if fs.exists(_path(spark, dst)):
+        return False
+    return bool(fs.rename(_path(spark, src), _path(spark, dst)))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small text file; fails if it already exists."""
+    fs = _fs(spark, path)
+    out = fs.create(_path(spark, path), False)
+    try:
+        data = bytearray(text.encode("utf-8"))
+        out.write(data)
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs = _fs(spark, path)
+    stream = fs.open(_path(spark, path))
+    try:
+        jvm = spark.sparkContext._jvm
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        return bytes(data).decode("utf-8")
+    finally:
+        stream.close()

@@ -1,0 +1,144 @@
+"""A folder of Parquet files made into a table by an append-only commit log.
+
+Landed tables (the request lake, warehouse appends, marts, quarantine) must
+be safe to retry and must never expose half-written batches.  Spark's own
+append is not atomic across files, so each batch is written by Spark to a
+hidden staging folder, its files are moved into the table folder under a
+batch-unique name, and only then a commit file is created in ``_commits``.
+A commit file is created by rename, which fails if another writer got there
+first.  Readers take the file set the commits name, so a batch that stopped
+part way is never read, and a repeated batch is recognised by its key and
+skipped.  Replacing a table is a commit naming a new file set; old files are
+left in place (nothing is deleted).
+
+Partition folders stay in ``column=value`` form, so the same folder can also
+be registered as a partitioned catalog table.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from curbside.sources import fs
+
+COMMITS = "_commits"
+STAGING = "_staging"
+
+
+class ConcurrentCommitError(RuntimeError):
+    """Another writer committed the same sequence number first."""
+
+
+class TableLog:
+    """Commit log over ``root``; see the module docstring."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: list[str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_by = list(partition_by or [])
+
+    # -- reading the log -------------------------------------------------
+    def entries(self) -> list[dict]:
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/{COMMITS}") if n.endswith(".json")]
+        out = []
+        for name in sorted(names):
+            entry = json.loads(fs.read_text(self.spark, f"{self.root}/{COMMITS}/{name}"))
+            out.append(entry)
+        return out
+
+    def has_key(self, key: str) -> bool:
+        return any(e.get("key") == key for e in self.entries())
+
+    def latest_meta(self, name: str, default=None):
+        for entry in reversed(self.entries()):
+            meta = entry.get("meta") or {}
+            if name in meta:
+                return meta[name]
+        return default
+
+    def live_files(self) -> list[str]:
+        files: list[str] = []
+        for entry in self.entries():
+            if entry.get("replace"):
+                files = []
+            files.extend(entry.get("files", []))
+        return [f if "://" in f or f.startswith("/") else f"{self.root}/{f}" for f in files]
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        files = self.live_files()
+        if not files:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema)
+        if self.partition_by:
+            reader = reader.option("basePath", self.root)
+        return reader.parquet(*files)
+
+    # -- writing ---------------------------------------------------------
+    def stage(self, df: DataFrame) -> str:
+        """Write a batch with Spark into a hidden staging folder; returns the folder."""
+        staging = f"{self.root}/{STAGING}/{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(staging)
+        return staging
+
+    def publish(self, staging: str) -> list[str]:
+        """Move the staged data files into the table folder; returns their relative paths."""
+        tag = staging.rstrip("/").rsplit("/", 1)[-1][:16]
+        qualified_staging = fs.qualify(self.spark, staging)
+        moved = []
+        for path in fs.list_files_recursive(self.spark, staging):
+            name = path.rsplit("/", 1)[-1]
+            if name.startswith((".", "_")) or not name.endswith(".parquet"):
+                continue
+            relative = path[len(qualified_staging) + 1:]
+            folder, _, file_name = relative.rpartition("/")
+            target_rel = f"{folder}/{tag}-{file_name}" if folder else f"{tag}-{file_name}"
+            if not fs.rename(self.spark, path, f"{self.root}/{target_rel}"):
+                raise RuntimeError(f"cannot publish {path}: target exists")
+            moved.append(target_rel)
+        return moved
+
+    def commit(self, key: str, files: list[str], replace: bool = False, meta: dict | None = None) -> int:
+        existing = self.entries()
+        seq = (existing[-1]["seq"] + 1) if existing else 0
+        entry = {
+            "seq": seq,
+            "key": key,
+            "replace": replace,
+            "files": files,
+            "meta": meta or {},
+            "committed_at": time.time(),
+        }
+        folder = f"{self.root}/{COMMITS}"
+        fs.mkdirs(self.spark, folder)
+        tmp = f"{folder}/.tmp-{uuid.uuid4().hex}"
+        fs.write_text(self.spark, tmp, json.dumps(entry))
+        if not fs.rename(self.spark, tmp, f"{folder}/{seq:020d}.json"):
+            raise ConcurrentCommitError(f"commit {seq} of {self.root} already exists")
+        return seq
+
+    def append(self, df: DataFrame, key: str, meta: dict | None = None) -> list[str]:
+        """Append a batch once: a key already committed is skipped (returns [])."""
+        if self.has_key(key):
+            return []
+        files = self.publish(self.stage(df))
+        self.commit(key, files, meta=meta)
+        return files
+
+    def replace(self, df: DataFrame, key: str, meta: dict | None = None) -> list[str]:
+        """Atomically replace the table's contents with a new batch."""
+        files = self.publish(self.stage(df))
+        self.commit(key, files, replace=True, meta=meta)
+        return files
+
+    def include_existing(self, paths: list[str], key: str = "base") -> None:
+        """Start the table from files that already exist elsewhere (not copied)."""
+        if not self.has_key(key):
+            self.commit(key, [fs.qualify(self.spark, p) for p in paths], meta={})
