@@ -10,9 +10,10 @@ checkpoint folder and return what they read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbside.operators import clean
-from curbside.plans import marts, staging
+from curbside.operators import clean, geocode, spatial
+from curbside.plans import boundaries, dashboard, enrich, marts, staging
 from curbside.sources import tables
 from curbside.session import new_work_dir
 
@@ -66,3 +67,106 @@ def approx_weekly_by_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the three marts into a fresh folder; one summary row per mart."""
     return marts.build_marts(spark, staged_warehouse(spark, tables_dir), new_work_dir(spark, "marts"))
+
+
+# -- geography --------------------------------------------------------------
+def tract_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed tract layer, checkpointed once and reused by every spatial join."""
+    return enrich.load_tract_layer(tables.tract_shapes(spark, tables_dir))
+
+
+def load_tract_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tract polygons parsed into multipolygons with vertex counts and bounding boxes."""
+    return tract_layer(spark, tables_dir).select(*boundaries.BOUNDARY_COLUMNS)
+
+
+def spatial_join_within(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse request points joined to every tract polygon strictly containing them."""
+    points = tables.loaded_requests(spark, tables_dir).select("service_request_id", "lat", "long")
+    return spatial.assign_polygons(points, tract_layer(spark, tables_dir), spatial.LAYER_ATTRIBUTES)
+
+
+def export_tract_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tract polygons as GeoJSON features, also written as one FeatureCollection document."""
+    features = boundaries.tract_features(tract_layer(spark, tables_dir)).checkpoint(eager=True)
+    boundaries.write_feature_collection(features, new_work_dir(spark, "tracts-geojson"))
+    return features
+
+
+def typed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.cast_request_types(tables.request_feed(spark, tables_dir))
+
+
+def geocode_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct addresses of rows needing coordinate repair, with request counts."""
+    return geocode.geocode_candidates(typed_feed(spark, tables_dir), tables.address_book(spark, tables_dir))
+
+
+def geocode_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gazetteer coordinates for each (request, candidate address) found."""
+    return geocode.geocode_lookup(typed_feed(spark, tables_dir), tables.address_book(spark, tables_dir))
+
+
+def enrich_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed feed rows with repaired coordinates and containing-tract attributes."""
+    return enrich.enrich_requests(
+        typed_feed(spark, tables_dir),
+        tables.address_book(spark, tables_dir),
+        tract_layer(spark, tables_dir),
+    )
+
+
+# -- dashboard panels -------------------------------------------------------
+def _mart_by_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.mart_daily_by_geo(staged_warehouse(spark, tables_dir))
+
+
+def _mart_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.mart_daily_total(staged_warehouse(spark, tables_dir))
+
+
+def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals per neighborhood with a trailing 7-row moving average."""
+    return dashboard.trend_series(_mart_by_geo(spark, tables_dir))
+
+
+def cross_filtered_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend narrowed to the tracts whose code ends in '01' (a map selection)."""
+    mart = _mart_by_geo(spark, tables_dir)
+    selection = mart.where(F.col("tractce").endswith("01")).select("tractce")
+    return dashboard.cross_filtered_trend(mart, selection=selection, level="tractce")
+
+
+def weekday_category_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily requests per weekday and service category."""
+    return dashboard.weekday_category_mean(_mart_total(spark, tables_dir))
+
+
+def weekday_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday by category matrix of standardized mean daily requests."""
+    return dashboard.weekday_heatmap(_mart_total(spark, tables_dir))
+
+
+def choropleth_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-tract totals numbered to match the drawable boundary features."""
+    return dashboard.choropleth_data(_mart_by_geo(spark, tables_dir), tract_layer(spark, tables_dir))
+
+
+def rank_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracts ranked by total requests, with no cut-off."""
+    return dashboard.rank_areas(_mart_by_geo(spark, tables_dir))
+
+
+def resolve_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracts and neighborhoods of the clicked map features 0, 1, 2 and 10."""
+    return dashboard.resolve_selection(choropleth_data(spark, tables_dir), dashboard.DEFAULT_SELECTION)
+
+
+def active_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tract polygons that have requests (all categories)."""
+    return boundaries.active_boundaries(tables.tract_shapes(spark, tables_dir), _mart_by_geo(spark, tables_dir))
+
+
+def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values of the selector and slice dimensions with their counts."""
+    return dashboard.dimension_values(_mart_total(spark, tables_dir), _mart_by_geo(spark, tables_dir))
