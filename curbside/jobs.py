@@ -9,11 +9,14 @@ checkpoint folder and return what they read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators import clean, geocode, spatial
-from curbside.plans import boundaries, dashboard, enrich, marts, staging
+from curbside.plans import boundaries, dashboard, enrich, ingest, load, marts, staging
 from curbside.sources import tables
 from curbside.session import new_work_dir
 
@@ -170,3 +173,89 @@ def active_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values of the selector and slice dimensions with their counts."""
     return dashboard.dimension_values(_mart_total(spark, tables_dir), _mart_by_geo(spark, tables_dir))
+
+
+# -- landing: lake, warehouse, current state ----------------------------------
+def _landing_inputs(spark: SparkSession, tables_dir: str):
+    return (
+        tables.request_feed(spark, tables_dir),
+        tables.address_book(spark, tables_dir),
+        tract_layer(spark, tables_dir),
+    )
+
+
+def build_lake(spark: SparkSession, tables_dir: str, upto_pull=None, start=None, table_name=None):
+    """Land the whole feed into a fresh lake; returns the lake."""
+    feed, gazetteer, layer = _landing_inputs(spark, tables_dir)
+    lake = ingest.RequestLake(spark, new_work_dir(spark, "lake"))
+    ingest.ingest_pulls(spark, lake, feed, gazetteer, layer, upto_pull=upto_pull, start=start, table_name=table_name)
+    return lake
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all pulls into a fresh insert-only lake, registered as a catalog table."""
+    name = f"requests_lake_{uuid.uuid4().hex[:8]}"
+    lake = build_lake(spark, tables_dir, table_name=name)
+    return lake.read()
+
+
+BACKFILL_START = dt.datetime(2024, 1, 1)
+
+
+def backfill_from_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of an empty lake with only requests made on or after 2024-01-01."""
+    return build_lake(spark, tables_dir, start=BACKFILL_START).read()
+
+
+def cursor_max_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake's time cursor: its latest request time as text to the second."""
+    return ingest.cursor_max_time(build_lake(spark, tables_dir).read())
+
+
+def count_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake rows (and ids) above the warehouse's highest loaded id."""
+    lake_rows = build_lake(spark, tables_dir).read()
+    cursor = load.id_cursor(tables.loaded_requests(spark, tables_dir))
+    return load.count_pending(lake_rows, cursor)
+
+
+def _warehouse_from(spark: SparkSession, tables_dir: str) -> load.Warehouse:
+    return load.Warehouse(
+        spark, new_work_dir(spark, "warehouse"), base_paths=[tables.table_path(tables_dir, "loaded_requests")]
+    )
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append lake requests above the warehouse cursor; returns the appended rows."""
+    lake_rows = build_lake(spark, tables_dir).read()
+    warehouse = _warehouse_from(spark, tables_dir)
+    _, appended = load.load_new_requests(spark, warehouse, lake_rows)
+    return appended
+
+
+def dedupe_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace a copy of the warehouse by one current row per request."""
+    return load.dedupe_warehouse(spark, _warehouse_from(spark, tables_dir))
+
+
+def dedup_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every valid request: its latest delivered version."""
+    state = load.CurrentState(spark, new_work_dir(spark, "current-state"))
+    state.merge(typed_feed(spark, tables_dir), key="feed")
+    return state.read()
+
+
+def register_lake_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the feed in two steps, registering the lake once and refreshing it after each.
+
+    Returns the row count per request month read through the table name.
+    """
+    feed, gazetteer, layer = _landing_inputs(spark, tables_dir)
+    lake = ingest.RequestLake(spark, new_work_dir(spark, "lake"))
+    middle = feed.agg(F.percentile_approx("pull_id", 0.5).alias("m")).first()["m"]
+    name = f"requests_lake_{uuid.uuid4().hex[:8]}"
+    ingest.ingest_pulls(spark, lake, feed, gazetteer, layer, upto_pull=middle)
+    lake.register(name)
+    ingest.ingest_pulls(spark, lake, feed, gazetteer, layer)
+    lake.refresh(name)
+    return spark.table(name).groupBy("request_month").agg(F.count(F.lit(1)).alias("row_count"))

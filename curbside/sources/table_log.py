@@ -18,6 +18,7 @@ be registered as a partitioned catalog table.
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 
@@ -26,6 +27,9 @@ from pyspark.sql import types as T
 
 from curbside.sources import fs
 
+# A path with a scheme (hdfs:, s3a:, file:) or a leading slash is absolute.
+_ABSOLUTE = re.compile(r"^([a-zA-Z][a-zA-Z0-9+.-]*:|/)")
+
 COMMITS = "_commits"
 STAGING = "_staging"
 
@@ -67,10 +71,19 @@ class TableLog:
             if entry.get("replace"):
                 files = []
             files.extend(entry.get("files", []))
-        return [f if "://" in f or f.startswith("/") else f"{self.root}/{f}" for f in files]
+        return self._absolute(files)
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        files = self.live_files()
+    def _absolute(self, files: list[str]) -> list[str]:
+        return [f if _ABSOLUTE.match(f) else f"{self.root}/{f}" for f in files]
+
+    def files_for_key(self, key: str) -> list[str]:
+        """Files committed under one key (empty if the key was never committed)."""
+        for entry in self.entries():
+            if entry.get("key") == key:
+                return self._absolute(entry.get("files", []))
+        return []
+
+    def read_files(self, files: list[str], schema: T.StructType) -> DataFrame:
         if not files:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema)
@@ -78,6 +91,10 @@ class TableLog:
             reader = reader.option("basePath", self.root)
         return reader.parquet(*files)
 
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The committed contents of the table."""
+        return self.read_files(self.live_files(), schema)
+
     # -- writing ---------------------------------------------------------
     def stage(self, df: DataFrame) -> str:
         """Write a batch with Spark into a hidden staging folder; returns the folder."""
