@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside import schemas
 from curbside.operators import clean, geocode, spatial
 from curbside.plans import boundaries, dashboard, enrich, ingest, load, marts, staging
-from curbside.sources import tables
+from curbside.sources import csv_files, jdbc, tables
 from curbside.session import new_work_dir
 
 
@@ -259,3 +260,47 @@ def register_lake_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.ingest_pulls(spark, lake, feed, gazetteer, layer)
     lake.refresh(name)
     return spark.table(name).groupBy("request_month").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the lake into a copy of the warehouse with a stream over new lake commits.
+
+    Returns the rows the stream appended.
+    """
+    from curbside.streaming.load import start_load_stream
+
+    lake = build_lake(spark, tables_dir)
+    warehouse = _warehouse_from(spark, tables_dir)
+    query = start_load_stream(
+        spark, lake, warehouse, new_work_dir(spark, "load-stream-checkpoint"), base_cursor=warehouse.cursor()
+    )
+    query.awaitTermination()
+    return warehouse.read_appended()
+
+
+# -- file and database round trips ------------------------------------------
+def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the warehouse as headed CSV, one file per request month, and read it all back."""
+    folder = new_work_dir(spark, "warehouse-csv")
+    warehouse = tables.loaded_requests(spark, tables_dir)
+    csv_files.write_csv(warehouse, folder, split_by=F.date_format("requested_datetime", "yyyy-MM"))
+    return csv_files.read_csv(spark, folder, schemas.WAREHOUSE_SCHEMA)
+
+
+JDBC_SPLIT = dt.datetime(2024, 7, 1)
+
+
+def jdbc_warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the warehouse to a JDBC table in two loads and read it back by id ranges.
+
+    The database is an in-memory Derby instance inside this process, so the
+    round trip needs no server (and only works where executors share the
+    driver's process, as in local mode).
+    """
+    url = f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    warehouse = tables.loaded_requests(spark, tables_dir)
+    early = F.col("requested_datetime") < F.lit(JDBC_SPLIT)
+    jdbc.append_rows(warehouse.where(early), url, "WAREHOUSE", props)
+    jdbc.append_rows(warehouse.where(~F.coalesce(early, F.lit(False))), url, "WAREHOUSE", props)
+    return jdbc.read_parallel(spark, url, "WAREHOUSE", schemas.WAREHOUSE_SCHEMA, properties=props)

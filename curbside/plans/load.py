@@ -39,6 +39,16 @@ class Warehouse:
     def cursor(self):
         return id_cursor(self.read())
 
+    def read_appended(self) -> DataFrame:
+        """Rows committed after the starting files (everything but the base)."""
+        files: list[str] = []
+        for entry in self.log.entries():
+            if entry.get("replace"):
+                files = []
+            if entry.get("key") != "base":
+                files.extend(entry.get("files", []))
+        return self.log.read_files(self.log.absolute(files), schemas.WAREHOUSE_SCHEMA)
+
 
 def id_cursor(rows: DataFrame):
     """Highest service_request_id of a table (a one-row aggregate), or None if it is empty."""

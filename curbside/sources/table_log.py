@@ -71,16 +71,16 @@ class TableLog:
             if entry.get("replace"):
                 files = []
             files.extend(entry.get("files", []))
-        return self._absolute(files)
+        return self.absolute(files)
 
-    def _absolute(self, files: list[str]) -> list[str]:
+    def absolute(self, files: list[str]) -> list[str]:
         return [f if _ABSOLUTE.match(f) else f"{self.root}/{f}" for f in files]
 
     def files_for_key(self, key: str) -> list[str]:
         """Files committed under one key (empty if the key was never committed)."""
         for entry in self.entries():
             if entry.get("key") == key:
-                return self._absolute(entry.get("files", []))
+                return self.absolute(entry.get("files", []))
         return []
 
     def read_files(self, files: list[str], schema: T.StructType) -> DataFrame:
