@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.operators import clean, geocode, spatial
-from curbside.plans import boundaries, dashboard, enrich, ingest, load, marts, staging
+from curbside.plans import boundaries, dashboard, enrich, forecast, ingest, load, marts, staging
 from curbside.sources import csv_files, jdbc, tables
 from curbside.session import new_work_dir
 
@@ -304,3 +304,9 @@ def jdbc_warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     jdbc.append_rows(warehouse.where(early), url, "WAREHOUSE", props)
     jdbc.append_rows(warehouse.where(~F.coalesce(early, F.lit(False))), url, "WAREHOUSE", props)
     return jdbc.read_parallel(spark, url, "WAREHOUSE", schemas.WAREHOUSE_SCHEMA, properties=props)
+
+
+# -- forecasting ------------------------------------------------------------
+def forecast_daily_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """28-day forecast of daily requests per service category (trend plus weekday effect)."""
+    return forecast.forecast(_mart_total(spark, tables_dir))

@@ -12,7 +12,9 @@ The exact test is even-odd ray casting per ring with higher-order array
 functions (JVM-side, no Python): a point is within a multipolygon when it is
 inside some part's outer ring and inside none of that part's holes, and lies
 on no edge or vertex of any ring (boundary points are outside).  Edge tests
-use cross products, never division.
+use cross products, never division.  Each cell of the index carries only
+the edges a point in that cell can touch or cross, so a test looks at a
+handful of edges rather than every ring of the polygon.
 
 The cell index grows with the layer, not with the requests.  It is broadcast
 only when its row count is below a bound checked at run time; otherwise the
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions import geojson
 
-DEFAULT_CELL_SIZE = 0.01
+DEFAULT_CELL_SIZE = 0.0025
 MAX_BROADCAST_CELLS = 2_000_000
 
 LAYER_ATTRIBUTES = [
@@ -70,68 +72,89 @@ def parse_layer(shapes: DataFrame, geom_col: str = "the_geom") -> DataFrame:
     ).drop(geom_col)
 
 
+def polygon_edges(coordinates: str = "coordinates") -> str:
+    """SQL: every edge of every ring as struct(part, ring, ax, ay, bx, by); ring 0 is a part's outer ring.
+
+    Edge i joins position i to position (i + 1) mod n, so an unclosed ring is
+    closed implicitly and a closed ring adds only a zero-length edge.
+    """
+    return (
+        f"flatten(transform({coordinates}, (part, p) -> flatten(transform(part, (ring, r) -> "
+        "transform(filter(sequence(0, greatest(size(ring), 1) - 1), i -> i < size(ring)), i -> "
+        "named_struct('part', p, 'ring', r, 'ax', ring[i][0], 'ay', ring[i][1], "
+        "'bx', ring[(i + 1) % size(ring)][0], 'by', ring[(i + 1) % size(ring)][1]))))))"
+    )
+
+
 def grid_index(layer: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """One row per (polygon, grid cell its bounding box covers); invalid geometry is left out."""
-    cs = F.lit(float(cell_size))
+    """One row per (polygon, grid cell its bounding box covers), with the edges that cell needs.
+
+    A point's ray-casting test (a ray towards +x) and its boundary test only
+    involve edges whose latitude range overlaps the point's and that reach
+    the point's longitude or beyond, so each cell keeps just the edges that
+    overlap its latitude band and extend to its left side or further right.
+    Bands are widened by a tiny margin; keeping an extra edge never changes a
+    result.  Invalid geometry is left out.
+    """
+    cs = float(cell_size)
+    eps = cs * 1e-6
     valid = layer.where(F.col("coordinates").isNotNull() & F.col("min_long").isNotNull())
-    with_x = valid.withColumn(
+    with_edges = valid.withColumn("_all_edges", F.expr(polygon_edges("coordinates")))
+    with_x = with_edges.withColumn(
         "_gx",
         F.explode(
             F.sequence(
-                F.floor(F.col("min_long") / cs).cast("long"),
-                F.floor(F.col("max_long") / cs).cast("long"),
+                F.floor(F.col("min_long") / F.lit(cs)).cast("long"),
+                F.floor(F.col("max_long") / F.lit(cs)).cast("long"),
             )
         ),
     )
-    return with_x.withColumn(
+    cells = with_x.withColumn(
         "_gy",
         F.explode(
             F.sequence(
-                F.floor(F.col("min_lat") / cs).cast("long"),
-                F.floor(F.col("max_lat") / cs).cast("long"),
+                F.floor(F.col("min_lat") / F.lit(cs)).cast("long"),
+                F.floor(F.col("max_lat") / F.lit(cs)).cast("long"),
             )
         ),
     )
+    band = (
+        f"filter(_all_edges, e -> greatest(e.ay, e.by) >= _gy * {cs!r} - {eps!r} "
+        f"AND least(e.ay, e.by) <= (_gy + 1) * {cs!r} + {eps!r} "
+        f"AND greatest(e.ax, e.bx) >= _gx * {cs!r} - {eps!r})"
+    )
+    return cells.withColumn("_edges", F.expr(band)).drop("_all_edges")
 
 
-def _edge_indexes(ring: str) -> str:
-    # Edge i joins position i to position (i + 1) mod n, so an unclosed ring
-    # is closed implicitly and a closed ring adds only a zero-length edge.
-    return f"filter(sequence(0, greatest(size({ring}), 1) - 1), i -> i < size({ring}))"
+def _cross(e: str) -> str:
+    return f"(({e}.bx - {e}.ax) * (_py - {e}.ay) - ({e}.by - {e}.ay) * (_px - {e}.ax))"
 
 
-def _edge_terms(ring: str) -> dict[str, str]:
-    a = f"{ring}[i]"
-    b = f"{ring}[(i + 1) % size({ring})]"
-    ax, ay, bx, by = f"{a}[0]", f"{a}[1]", f"{b}[0]", f"{b}[1]"
-    cross = f"(({bx} - {ax}) * (_py - {ay}) - ({by} - {ay}) * (_px - {ax}))"
-    on_edge = (
-        f"({cross} = 0 AND _px BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
-        f"AND _py BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))"
+def _on_edge(e: str) -> str:
+    return (
+        f"({_cross(e)} = 0 AND _px BETWEEN least({e}.ax, {e}.bx) AND greatest({e}.ax, {e}.bx) "
+        f"AND _py BETWEEN least({e}.ay, {e}.by) AND greatest({e}.ay, {e}.by))"
     )
-    crossing = f"((({ay} > _py) <> ({by} > _py)) AND (({cross} > 0) = ({by} > {ay})))"
-    return {"on_edge": on_edge, "crossing": crossing}
 
 
-def _ring_odd(ring: str) -> str:
-    terms = _edge_terms(ring)
-    return f"(size(filter({_edge_indexes(ring)}, i -> {terms['crossing']})) % 2 = 1)"
+def _crossing(e: str) -> str:
+    return f"((({e}.ay > _py) <> ({e}.by > _py)) AND (({_cross(e)} > 0) = ({e}.by > {e}.ay)))"
 
 
-def _ring_touches(ring: str) -> str:
-    terms = _edge_terms(ring)
-    return f"exists({_edge_indexes(ring)}, i -> {terms['on_edge']})"
+def within_sql(edges: str = "_edges") -> str:
+    """SQL predicate: point (_px, _py) strictly within the polygon whose relevant edges are ``edges``.
 
-
-def within_sql(geom: str = "_geom") -> str:
-    """SQL predicate: point (_px, _py) strictly within the multipolygon column ``geom``."""
-    on_boundary = f"exists({geom}, part -> exists(part, ring -> {_ring_touches('ring')}))"
-    part_inside = (
-        f"exists({geom}, part -> size(part) > 0 "
-        f"AND {_ring_odd('try_element_at(part, 1)')} "
-        f"AND NOT exists(slice(part, 2, greatest(size(part), 2)), hole -> {_ring_odd('hole')}))"
+    Rings crossed an odd number of times by the ray contain the point; the
+    point is inside when some part's outer ring (ring 0) contains it and no
+    hole of that part does, and it lies on no edge.
+    """
+    crossed = f"filter({edges}, e -> {_crossing('e')})"
+    odd = (
+        f"filter(array_distinct(transform({crossed}, e -> named_struct('part', e.part, 'ring', e.ring))), "
+        f"k -> size(filter({crossed}, e -> e.part = k.part AND e.ring = k.ring)) % 2 = 1)"
     )
-    return f"(NOT {on_boundary}) AND {part_inside}"
+    inside = f"exists({odd}, o -> o.ring = 0 AND NOT exists({odd}, h -> h.part = o.part AND h.ring > 0))"
+    return f"(NOT exists({edges}, e -> {_on_edge('e')})) AND {inside}"
 
 
 def _maybe_broadcast(index: DataFrame, max_rows: int) -> DataFrame:
@@ -159,7 +182,7 @@ def assign_polygons(
     index = grid_index(layer, cell_size).select(
         "_gx",
         "_gy",
-        F.col("coordinates").alias("_geom"),
+        "_edges",
         F.col("min_long").alias("_x0"),
         F.col("min_lat").alias("_y0"),
         F.col("max_long").alias("_x1"),
@@ -185,7 +208,7 @@ def assign_polygons(
         & (F.col("_px") < F.col("_x1"))
         & (F.col("_py") > F.col("_y0"))
         & (F.col("_py") < F.col("_y1"))
-        & F.expr(within_sql("_geom"))
+        & F.expr(within_sql("_edges"))
     )
     joined = pts.join(_maybe_broadcast(index, max_broadcast_cells), cond, "left")
     return joined.select(*base_cols, *[F.col(f"_poly_{a}").alias(a) for a in attributes])

@@ -33,7 +33,7 @@ from curbside import schemas
 PAGE_SIZE = 40_000
 # Stable page order: pull, request id as text (NULL last), fetch time.
 DEFAULT_ORDER = "pull_id, service_request_id, fetched_at"
-_TS = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d+))?$")
+_TS = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d+))?\Z")
 
 
 def parse_wall_clock(text) -> dt.datetime | None:

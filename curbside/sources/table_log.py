@@ -31,6 +31,7 @@ from curbside.sources import fs
 _ABSOLUTE = re.compile(r"^([a-zA-Z][a-zA-Z0-9+.-]*:|/)")
 
 COMMITS = "_commits"
+MAX_RECORDS_PER_FILE = 2_000_000
 STAGING = "_staging"
 
 
@@ -97,9 +98,15 @@ class TableLog:
 
     # -- writing ---------------------------------------------------------
     def stage(self, df: DataFrame) -> str:
-        """Write a batch with Spark into a hidden staging folder; returns the folder."""
+        """Write a batch with Spark into a hidden staging folder; returns the folder.
+
+        Rows are rebalanced by the partition columns first: adaptive execution
+        merges a small batch into a few files and splits a hot partition value
+        over several tasks, and no file exceeds ``MAX_RECORDS_PER_FILE`` rows.
+        """
         staging = f"{self.root}/{STAGING}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        balanced = df.hint("rebalance", *self.partition_by) if self.partition_by else df.hint("rebalance")
+        writer = balanced.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(staging)
