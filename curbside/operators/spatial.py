@@ -157,10 +157,55 @@ def within_sql(edges: str = "_edges") -> str:
     return f"(NOT exists({edges}, e -> {_on_edge('e')})) AND {inside}"
 
 
-def _maybe_broadcast(index: DataFrame, max_rows: int) -> DataFrame:
-    if index.count() <= max_rows:
-        return F.broadcast(index)
-    return index
+class PolygonIndex:
+    """The cell index of a polygon layer, built and size-checked once, reused for many point sets."""
+
+    def __init__(
+        self,
+        layer: DataFrame,
+        attributes: list[str],
+        cell_size: float = DEFAULT_CELL_SIZE,
+        max_broadcast_cells: int = MAX_BROADCAST_CELLS,
+    ):
+        self.attributes = list(attributes)
+        self.cell_size = float(cell_size)
+        index = grid_index(layer, cell_size).select(
+            "_gx",
+            "_gy",
+            "_edges",
+            F.col("min_long").alias("_x0"),
+            F.col("min_lat").alias("_y0"),
+            F.col("max_long").alias("_x1"),
+            F.col("max_lat").alias("_y1"),
+            *[F.col(a).alias(f"_poly_{a}") for a in self.attributes],
+        )
+        self.index = index.checkpoint(eager=True)
+        self.broadcast = self.index.count() <= max_broadcast_cells
+
+    def assign(self, points: DataFrame, lon_col: str = "long", lat_col: str = "lat") -> DataFrame:
+        """Left join of points to every polygon containing them (see ``assign_polygons``)."""
+        cs = F.lit(self.cell_size)
+        base_cols = [c for c in points.columns if c not in self.attributes]
+        pts = points.select(*base_cols).withColumns(
+            {"_px": F.col(lon_col), "_py": F.col(lat_col)}
+        ).withColumns(
+            {
+                "_cx": F.floor(F.col("_px") / cs).cast("long"),
+                "_cy": F.floor(F.col("_py") / cs).cast("long"),
+            }
+        )
+        cond = (
+            (F.col("_cx") == F.col("_gx"))
+            & (F.col("_cy") == F.col("_gy"))
+            & (F.col("_px") > F.col("_x0"))
+            & (F.col("_px") < F.col("_x1"))
+            & (F.col("_py") > F.col("_y0"))
+            & (F.col("_py") < F.col("_y1"))
+            & F.expr(within_sql("_edges"))
+        )
+        index = F.broadcast(self.index) if self.broadcast else self.index
+        joined = pts.join(index, cond, "left")
+        return joined.select(*base_cols, *[F.col(f"_poly_{a}").alias(a) for a in self.attributes])
 
 
 def assign_polygons(
@@ -178,37 +223,5 @@ def assign_polygons(
     polygon attributes: one row per point and containing polygon, or one row
     with NULL attributes when none contains it (or its coordinates are NULL).
     """
-    cs = F.lit(float(cell_size))
-    index = grid_index(layer, cell_size).select(
-        "_gx",
-        "_gy",
-        "_edges",
-        F.col("min_long").alias("_x0"),
-        F.col("min_lat").alias("_y0"),
-        F.col("max_long").alias("_x1"),
-        F.col("max_lat").alias("_y1"),
-        *[F.col(a).alias(f"_poly_{a}") for a in attributes],
-    )
-    base_cols = [c for c in points.columns if c not in attributes]
-    pts = points.select(*base_cols).withColumns(
-        {
-            "_px": F.col(lon_col),
-            "_py": F.col(lat_col),
-        }
-    ).withColumns(
-        {
-            "_cx": F.floor(F.col("_px") / cs).cast("long"),
-            "_cy": F.floor(F.col("_py") / cs).cast("long"),
-        }
-    )
-    cond = (
-        (F.col("_cx") == F.col("_gx"))
-        & (F.col("_cy") == F.col("_gy"))
-        & (F.col("_px") > F.col("_x0"))
-        & (F.col("_px") < F.col("_x1"))
-        & (F.col("_py") > F.col("_y0"))
-        & (F.col("_py") < F.col("_y1"))
-        & F.expr(within_sql("_edges"))
-    )
-    joined = pts.join(_maybe_broadcast(index, max_broadcast_cells), cond, "left")
-    return joined.select(*base_cols, *[F.col(f"_poly_{a}").alias(a) for a in attributes])
+    index = PolygonIndex(layer, attributes, cell_size, max_broadcast_cells)
+    return index.assign(points, lon_col, lat_col)

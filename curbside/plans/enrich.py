@@ -22,6 +22,21 @@ def load_tract_layer(shapes: DataFrame) -> DataFrame:
     return spatial.parse_layer(shapes).checkpoint(eager=True)
 
 
+class Enricher:
+    """Gazetteer and tract index prepared once (size checks included) for many batches."""
+
+    def __init__(self, gazetteer: DataFrame, layer: DataFrame, cell_size: float = spatial.DEFAULT_CELL_SIZE):
+        self.gazetteer = gazetteer
+        self.gazetteer_broadcast = geocode.gazetteer_fits_broadcast(gazetteer)
+        self.tracts = spatial.PolygonIndex(layer, ENRICH_ATTRIBUTES, cell_size)
+
+    def enrich(self, typed: DataFrame) -> DataFrame:
+        """Typed rows with repaired coordinates and the tract attributes of every containing tract."""
+        repaired = geocode.repair_coordinates(typed, self.gazetteer, self.gazetteer_broadcast)
+        located = self.tracts.assign(repaired, lon_col="long", lat_col="lat")
+        return located.select(*[c for c in typed.columns if c not in ENRICH_ATTRIBUTES], *ENRICH_ATTRIBUTES)
+
+
 def enrich_requests(
     typed: DataFrame,
     gazetteer: DataFrame,
@@ -29,8 +44,4 @@ def enrich_requests(
     cell_size: float = spatial.DEFAULT_CELL_SIZE,
 ) -> DataFrame:
     """Typed rows with repaired coordinates and the tract attributes of every containing tract."""
-    repaired = geocode.repair_coordinates(typed, gazetteer)
-    located = spatial.assign_polygons(
-        repaired, layer, ENRICH_ATTRIBUTES, lon_col="long", lat_col="lat", cell_size=cell_size
-    )
-    return located.select(*[c for c in typed.columns if c not in ENRICH_ATTRIBUTES], *ENRICH_ATTRIBUTES)
+    return Enricher(gazetteer, layer, cell_size).enrich(typed)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from curbside import schemas
 from curbside.functions.calendar import cursor_text, month_start
 from curbside.operators import clean, dedup
-from curbside.plans.enrich import enrich_requests
+from curbside.plans.enrich import Enricher
 from curbside.sources.catalog import refresh_partitions, register_partitioned
 from curbside.sources.table_log import TableLog
 from curbside.session import checkpoint_root
@@ -91,8 +91,7 @@ def land_batch(
     spark: SparkSession,
     lake: RequestLake,
     raw: DataFrame,
-    gazetteer: DataFrame,
-    layer: DataFrame,
+    enricher: Enricher,
     key: str,
     last_pull,
     start: dt.datetime | None = None,
@@ -121,7 +120,7 @@ def land_batch(
     ).first()
     n_ids = int(stats["n"])
     new = exclude_landed(first, lake, n_ids, stats["lo"], stats["hi"]) if n_ids else first
-    rows = to_lake_rows(enrich_requests(new, gazetteer, layer))
+    rows = to_lake_rows(enricher.enrich(new))
     files = lake.log.publish(lake.log.stage(rows))
     lake.log.commit(key, files, meta={"last_pull": last_pull})
     return n_ids
@@ -158,8 +157,7 @@ def ingest_pulls(
         spark,
         lake,
         pending,
-        gazetteer,
-        layer,
+        Enricher(gazetteer, layer),
         key=key,
         last_pull=hi,
         start=start,

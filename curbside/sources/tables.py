@@ -23,30 +23,31 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan over all cores when it has fewer input splits than the cluster has slots.
 
     A large table already arrives in many splits and is returned as is; a
     small file read in one or two splits would otherwise run every row-level
-    step (validation, geocoding, polygon tests) in one task.  Filters and
-    column pruning still reach the scan below the repartition.
+    step (validation, geocoding, polygon tests) in one task.  Rows are hashed
+    on near-unique record columns (no sort is needed, unlike round-robin),
+    and filters and column pruning still reach the scan below the exchange.
     """
     slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, *keys)
     return df
 
 
 def request_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records as delivered by the daily API pulls (all text plus pull columns)."""
-    return spread(spark, read_declared(spark, table_path(tables_dir, "request_feed"), schemas.FEED_SCHEMA))
+    feed = read_declared(spark, table_path(tables_dir, "request_feed"), schemas.FEED_SCHEMA)
+    return spread(spark, feed, ["service_request_id", "updated_datetime", "fetched_at"])
 
 
 def loaded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse table of typed, enriched requests."""
-    return spread(
-        spark, read_declared(spark, table_path(tables_dir, "loaded_requests"), schemas.WAREHOUSE_SCHEMA)
-    )
+    warehouse = read_declared(spark, table_path(tables_dir, "loaded_requests"), schemas.WAREHOUSE_SCHEMA)
+    return spread(spark, warehouse, ["service_request_id", "updated_datetime"])
 
 
 def tract_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:

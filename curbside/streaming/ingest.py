@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbside import schemas
 from curbside.plans import marts, staging
+from curbside.plans.enrich import Enricher
 from curbside.plans.ingest import RequestLake, land_batch
 from curbside.sources.table_log import TableLog
 
@@ -79,13 +80,14 @@ def start_ingest_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops after consuming every file."""
+    enricher = Enricher(gazetteer, layer)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         key = f"stream-{batch_id}"
         top = batch.agg(F.max("pull_id").alias("p")).first()["p"]
         if top is None:
             return
-        land_batch(spark, lake, batch, gazetteer, layer, key=key, last_pull=int(top))
+        land_batch(spark, lake, batch, enricher, key=key, last_pull=int(top))
         if counts is not None:
             counts.add_batch(lake.read_key(key), key=key)
 
