@@ -225,3 +225,4 @@ def assign_polygons(
     """
     index = PolygonIndex(layer, attributes, cell_size, max_broadcast_cells)
     return index.assign(points, lon_col, lat_col)
+

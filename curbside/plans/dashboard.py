@@ -14,6 +14,7 @@ from curbside.functions import calendar as cal
 from curbside.functions import categories as cat
 from curbside.operators import aggregate as agg
 from curbside.operators.window import moving_average
+from curbside.plans.boundaries import LOAD_TRACT_BOUNDARIES_SQL
 from curbside.plans.marts import MART_DAILY_BY_GEO_SQL, MART_DAILY_TOTAL_SQL
 from curbside.schemas import NEIGHBORHOOD
 
@@ -263,3 +264,31 @@ ACTIVE_BOUNDARIES_SQL = """
 SELECT * FROM tract_shapes
 WHERE tractce IN (SELECT tractce FROM loaded_requests WHERE tractce IS NOT NULL)
 """
+
+CHOROPLETH_DATA_SQL = f"""
+WITH mart AS ({MART_DAILY_BY_GEO_SQL}),
+totals AS (
+    SELECT tractce, CAST(SUM(daily_requests) AS BIGINT) AS sum_requests
+    FROM mart WHERE tractce IS NOT NULL GROUP BY tractce
+),
+pairs AS (
+    SELECT DISTINCT tractce, neighborhoods_analysis_boundaries FROM mart
+    WHERE tractce IS NOT NULL AND neighborhoods_analysis_boundaries IS NOT NULL
+      AND regexp_full_match(tractce, '[0-9]+')
+),
+drawable AS (SELECT tractce FROM ({LOAD_TRACT_BOUNDARIES_SQL}) WHERE coordinates IS NOT NULL),
+numbered AS (
+    SELECT p.tractce, p.neighborhoods_analysis_boundaries, t.sum_requests, p.tractce AS id,
+        TRY_CAST(p.tractce AS INTEGER) AS tract_int, p.tractce IN (SELECT tractce FROM drawable) AS drawn
+    FROM pairs p JOIN totals t ON t.tractce = p.tractce
+)
+SELECT tractce, neighborhoods_analysis_boundaries, sum_requests, id, tract_int,
+    CASE WHEN drawn THEN CAST(row_number() OVER (PARTITION BY drawn
+        ORDER BY tract_int, tractce, neighborhoods_analysis_boundaries) - 1 AS VARCHAR) END AS object_id
+FROM numbered
+"""
+
+RESOLVE_SELECTION_SQL = f"""
+SELECT DISTINCT tractce, neighborhoods_analysis_boundaries FROM ({CHOROPLETH_DATA_SQL})
+WHERE object_id IN ('0', '1', '2', '10') OR tractce IN ('0', '1', '2', '10')
+"""

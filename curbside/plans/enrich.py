@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from curbside import schemas
 from curbside.operators import geocode, spatial
+from curbside.operators.clean import TYPED_FEED_SQL
+from curbside.plans.boundaries import LAYER_EDGES_SQL, LOAD_TRACT_BOUNDARIES_SQL
 
 ENRICH_ATTRIBUTES = list(schemas.TRACT_ATTRIBUTES)
 
@@ -45,3 +47,75 @@ def enrich_requests(
 ) -> DataFrame:
     """Typed rows with repaired coordinates and the tract attributes of every containing tract."""
     return Enricher(gazetteer, layer, cell_size).enrich(typed)
+
+
+def points_in_tracts_sql(points_sql: str, keep: str, attributes: list[str]) -> str:
+    """Reference SQL (DuckDB): left join of points (rid, px, py, ...) to every containing tract.
+
+    A relational restatement of the rule, independent of the grid index:
+    each (point, tract) pair whose box strictly contains the point is tested
+    against all of the tract's edges; ring parity decides containment, holes
+    exclude, and an edge through the point excludes.  ``keep`` lists the
+    point columns to return.
+    """
+    attrs = ", ".join(f"s.{a}" for a in attributes)
+    return f"""
+WITH pts AS ({points_sql}),
+layer AS ({LOAD_TRACT_BOUNDARIES_SQL}),
+edges AS ({LAYER_EDGES_SQL}),
+cand AS (
+    SELECT p.rid, p.px, p.py, l.tractce
+    FROM pts p JOIN layer l
+      ON l.coordinates IS NOT NULL AND p.px > l.min_long AND p.px < l.max_long
+     AND p.py > l.min_lat AND p.py < l.max_lat
+),
+per_ring AS (
+    SELECT c.rid, c.tractce, e.part, e.ring,
+        SUM(CASE WHEN (e.ay > c.py) <> (e.by > c.py)
+                  AND (((e.bx - e.ax) * (c.py - e.ay) - (e.by - e.ay) * (c.px - e.ax)) > 0) = (e.by > e.ay)
+                 THEN 1 ELSE 0 END) % 2 = 1 AS odd,
+        BOOL_OR((e.bx - e.ax) * (c.py - e.ay) - (e.by - e.ay) * (c.px - e.ax) = 0
+                AND c.px BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
+                AND c.py BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by)) AS touches
+    FROM cand c JOIN edges e ON e.tractce = c.tractce
+    GROUP BY c.rid, c.tractce, e.part, e.ring
+),
+per_part AS (
+    SELECT rid, tractce, part,
+        BOOL_OR(ring = 1 AND odd) AS in_outer, BOOL_OR(ring > 1 AND odd) AS in_hole, BOOL_OR(touches) AS touches
+    FROM per_ring GROUP BY rid, tractce, part
+),
+hits AS (
+    SELECT rid, tractce FROM per_part GROUP BY rid, tractce
+    HAVING BOOL_OR(in_outer AND NOT in_hole) AND NOT BOOL_OR(touches)
+)
+SELECT {keep}, {attrs}
+FROM pts p
+LEFT JOIN hits h ON h.rid = p.rid
+LEFT JOIN tract_shapes s ON s.tractce = h.tractce
+"""
+
+
+SPATIAL_JOIN_WITHIN_SQL = points_in_tracts_sql(
+    "SELECT row_number() OVER () AS rid, service_request_id, lat, long, long AS px, lat AS py FROM loaded_requests",
+    "p.service_request_id, p.lat, p.long",
+    spatial.LAYER_ATTRIBUTES,
+)
+
+_REPAIRED_FEED_SQL = f"""
+SELECT n.* REPLACE (
+        CASE WHEN a.address IS NOT NULL THEN a.lat ELSE n.lat END AS lat,
+        CASE WHEN a.address IS NOT NULL THEN a.long ELSE n.long END AS long),
+    CASE WHEN a.address IS NOT NULL THEN a.long ELSE n.long END AS px,
+    CASE WHEN a.address IS NOT NULL THEN a.lat ELSE n.lat END AS py
+FROM (SELECT row_number() OVER () AS rid, * FROM ({TYPED_FEED_SQL})) n
+LEFT JOIN address_book a
+  ON n.address = a.address AND n.lat IS NOT NULL AND abs(n.lat) < 1
+ AND NOT contains(lower(n.address), 'intersection') AND NOT contains(lower(n.address), 'specific address')
+"""
+
+ENRICH_REQUESTS_SQL = points_in_tracts_sql(
+    _REPAIRED_FEED_SQL,
+    ", ".join(f"p.{c}" for c in schemas.TYPED_COLUMNS),
+    ENRICH_ATTRIBUTES,
+)

@@ -10,6 +10,8 @@ from collections import Counter
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return None

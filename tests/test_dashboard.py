@@ -17,6 +17,8 @@ PANELS = [
     ("rank_areas", dashboard.RANK_AREAS_SQL),
     ("dimension_values", dashboard.DIMENSION_VALUES_SQL),
     ("active_boundaries", dashboard.ACTIVE_BOUNDARIES_SQL),
+    ("choropleth_data", dashboard.CHOROPLETH_DATA_SQL),
+    ("resolve_selection", dashboard.RESOLVE_SELECTION_SQL),
     ("geocode_candidates", geocode.GEOCODE_CANDIDATES_SQL),
     ("geocode_lookup", geocode.GEOCODE_LOOKUP_SQL),
 ]

@@ -133,3 +133,14 @@ def test_spatial_join_matches_brute_force(spark, mid_dir):
     assert actual == expected
     # every input row appears at least once
     assert got.select("service_request_id").distinct().count() == len({p[0] for p in pts})
+
+
+def test_layer_and_joins_match_relational_sql(spark, odd_dir):
+    from curbside.plans import boundaries, enrich
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck
+
+    con = duck(odd_dir)
+    assert_same_rows(jobs.load_tract_boundaries(spark, odd_dir), con, boundaries.LOAD_TRACT_BOUNDARIES_SQL)
+    assert_same_rows(jobs.spatial_join_within(spark, odd_dir), con, enrich.SPATIAL_JOIN_WITHIN_SQL)
+    assert_same_rows(jobs.enrich_requests(spark, odd_dir), con, enrich.ENRICH_REQUESTS_SQL)
