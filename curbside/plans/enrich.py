@@ -102,20 +102,28 @@ SPATIAL_JOIN_WITHIN_SQL = points_in_tracts_sql(
     spatial.LAYER_ATTRIBUTES,
 )
 
-_REPAIRED_FEED_SQL = f"""
+def repaired_sql(typed_sql: str) -> str:
+    """Typed rows (reference SQL) with gazetteer coordinates for candidates, numbered, as points."""
+    return f"""
 SELECT n.* REPLACE (
         CASE WHEN a.address IS NOT NULL THEN a.lat ELSE n.lat END AS lat,
         CASE WHEN a.address IS NOT NULL THEN a.long ELSE n.long END AS long),
     CASE WHEN a.address IS NOT NULL THEN a.long ELSE n.long END AS px,
     CASE WHEN a.address IS NOT NULL THEN a.lat ELSE n.lat END AS py
-FROM (SELECT row_number() OVER () AS rid, * FROM ({TYPED_FEED_SQL})) n
+FROM (SELECT row_number() OVER () AS rid, * FROM ({typed_sql})) n
 LEFT JOIN address_book a
   ON n.address = a.address AND n.lat IS NOT NULL AND abs(n.lat) < 1
  AND NOT contains(lower(n.address), 'intersection') AND NOT contains(lower(n.address), 'specific address')
 """
 
-ENRICH_REQUESTS_SQL = points_in_tracts_sql(
-    _REPAIRED_FEED_SQL,
-    ", ".join(f"p.{c}" for c in schemas.TYPED_COLUMNS),
-    ENRICH_ATTRIBUTES,
-)
+
+def enrich_sql(typed_sql: str) -> str:
+    """Reference SQL of enrichment over any typed-row relation."""
+    return points_in_tracts_sql(
+        repaired_sql(typed_sql),
+        ", ".join(f"p.{c}" for c in schemas.TYPED_COLUMNS),
+        ENRICH_ATTRIBUTES,
+    )
+
+
+ENRICH_REQUESTS_SQL = enrich_sql(TYPED_FEED_SQL)

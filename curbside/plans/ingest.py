@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from curbside import schemas
 from curbside.functions.calendar import cursor_text, month_start
 from curbside.operators import clean, dedup
-from curbside.plans.enrich import Enricher
+from curbside.operators.clean import TYPED_FEED_SQL
+from curbside.plans.enrich import Enricher, enrich_sql
 from curbside.sources.catalog import refresh_partitions, register_partitioned
 from curbside.sources.table_log import TableLog
 from curbside.session import checkpoint_root
@@ -171,3 +172,39 @@ def ingest_pulls(
 def cursor_max_time(lake_rows: DataFrame) -> DataFrame:
     """Latest request time in the lake, to the second, as yyyy-MM-ddTHH:mm:ss (NULL if none)."""
     return lake_rows.agg(cursor_text(F.max("requested_datetime")).alias("max_requested"))
+
+
+
+def greatest_row_order(columns: list[str]) -> str:
+    """SQL ORDER BY terms that rank rows as the struct maximum does: column by column, NULL lowest."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+
+
+def lake_sql(start: str | None = None) -> str:
+    """Reference SQL (DuckDB) of the lake landed from the whole feed (optionally from ``start``)."""
+    typed = TYPED_FEED_SQL
+    if start is not None:
+        typed = f"SELECT * FROM ({TYPED_FEED_SQL}) WHERE requested_datetime >= TIMESTAMP '{start}'"
+    order = (
+        "pull_id ASC, updated_datetime DESC NULLS LAST, fetched_at DESC NULLS LAST, "
+        + greatest_row_order(schemas.TYPED_COLUMNS)
+    )
+    firsts = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY service_request_id ORDER BY {order}) AS rn FROM ({typed})
+) WHERE rn = 1
+"""
+    return (
+        f"SELECT *, CAST(date_trunc('month', requested_datetime) AS DATE) AS request_month "
+        f"FROM ({enrich_sql(firsts)})"
+    )
+
+
+LAKE_SQL = lake_sql()
+BACKFILL_FROM_START_SQL = lake_sql("2024-01-01 00:00:00")
+CURSOR_MAX_TIME_SQL = (
+    f"SELECT strftime(max(requested_datetime), '%Y-%m-%dT%H:%M:%S') AS max_requested FROM ({LAKE_SQL})"
+)
+REGISTER_LAKE_TABLE_SQL = (
+    f"SELECT request_month, CAST(count(*) AS BIGINT) AS row_count FROM ({LAKE_SQL}) GROUP BY request_month"
+)

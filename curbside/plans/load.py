@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.operators import dedup
+from curbside.operators.clean import TYPED_FEED_SQL
+from curbside.plans.ingest import LAKE_SQL, greatest_row_order
 from curbside.sources.table_log import TableLog
 
 
@@ -116,3 +118,44 @@ class CurrentState:
             return
         merged = dedup.latest_delivered_version(self.read().unionByName(typed_updates))
         self.log.replace(merged, key=key)
+
+
+
+# Reference SQL (DuckDB) over the feed, gazetteer, tract and warehouse views.
+def _latest_sql(rows_sql: str, lead: str, columns: list[str]) -> str:
+    order = f"{lead}, {greatest_row_order(columns)}"
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY service_request_id ORDER BY {order}) AS rn FROM ({rows_sql})
+) WHERE rn = 1
+"""
+
+
+_WAREHOUSE_CURSOR = "(SELECT max(service_request_id) FROM loaded_requests)"
+_PENDING_LAKE_ROWS = (
+    f"SELECT * FROM ({LAKE_SQL}) WHERE {_WAREHOUSE_CURSOR} IS NULL OR service_request_id > {_WAREHOUSE_CURSOR}"
+)
+
+COUNT_PENDING_SQL = f"""
+SELECT {_WAREHOUSE_CURSOR} AS cursor,
+    (SELECT CAST(count(*) AS BIGINT) FROM ({_PENDING_LAKE_ROWS})) AS pending,
+    (SELECT CAST(count(DISTINCT service_request_id) AS BIGINT) FROM ({_PENDING_LAKE_ROWS})) AS pending_ids
+"""
+
+INCREMENTAL_LOAD_SQL = _latest_sql(
+    f"SELECT {', '.join(schemas.WAREHOUSE_COLUMNS)} FROM ({_PENDING_LAKE_ROWS})",
+    "updated_datetime DESC NULLS LAST",
+    schemas.WAREHOUSE_COLUMNS,
+)
+
+DEDUPE_WAREHOUSE_SQL = _latest_sql(
+    "SELECT * FROM loaded_requests",
+    "updated_datetime DESC NULLS LAST, (status_description = 'Closed') DESC NULLS LAST",
+    schemas.WAREHOUSE_COLUMNS,
+)
+
+DEDUP_LATEST_VERSION_SQL = _latest_sql(
+    TYPED_FEED_SQL,
+    "updated_datetime DESC NULLS LAST, pull_id DESC NULLS LAST, fetched_at DESC NULLS LAST",
+    schemas.TYPED_COLUMNS,
+)

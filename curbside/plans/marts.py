@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.schemas import NEIGHBORHOOD
-from curbside.plans.staging import STAGED_REQUESTS_SQL
+from curbside.plans.staging import staged_sql
 from curbside.session import checkpoint_root
 from curbside.sources.table_log import TableLog
 
@@ -125,20 +125,21 @@ def read_mart(spark: SparkSession, marts_root: str, name: str, schema) -> DataFr
 
 
 # Reference SQL (DuckDB) over a `loaded_requests` view, one statement per mart.
-def _mart_sql(keys: list[str]) -> str:
+def mart_sql(keys: list[str], source: str = "loaded_requests") -> str:
+    """A count mart's reference SQL over any relation with the warehouse columns."""
     key_list = ", ".join(keys)
     return (
-        f"WITH staged AS ({STAGED_REQUESTS_SQL})\n"
+        f"WITH staged AS ({staged_sql(source)})\n"
         f"SELECT {key_list}, CAST(COUNT(DISTINCT service_request_id) AS BIGINT) AS daily_requests\n"
         f"FROM staged GROUP BY {key_list}"
     )
 
 
-MART_DAILY_TOTAL_SQL = _mart_sql(DAILY_TOTAL_KEYS)
-MART_DAILY_BY_GEO_SQL = _mart_sql(DAILY_BY_GEO_KEYS)
-MART_WEEKLY_BY_GEO_SQL = _mart_sql(WEEKLY_BY_GEO_KEYS)
+MART_DAILY_TOTAL_SQL = mart_sql(DAILY_TOTAL_KEYS)
+MART_DAILY_BY_GEO_SQL = mart_sql(DAILY_BY_GEO_KEYS)
+MART_WEEKLY_BY_GEO_SQL = mart_sql(WEEKLY_BY_GEO_KEYS)
 BUILD_MARTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS mart, CAST(COUNT(*) AS BIGINT) AS row_count, "
-    f"CAST(SUM(daily_requests) AS BIGINT) AS total_requests FROM ({_mart_sql(keys)})"
+    f"CAST(SUM(daily_requests) AS BIGINT) AS total_requests FROM ({mart_sql(keys)})"
     for name, keys in MART_KEYS.items()
 )

@@ -59,7 +59,7 @@ def stage_requests(warehouse: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the staging view over a `loaded_requests` view:
 # weekday names, Monday-based weeks and exact, case-sensitive category lists.
-STAGED_REQUESTS_SQL = """
+_STAGED_TEMPLATE = """
 SELECT
     service_request_id,
     requested_datetime,
@@ -92,5 +92,13 @@ SELECT
     status_description, status_notes, agency_responsible, service_name, service_subtype, service_details,
     supervisor_district, neighborhoods_sffind_boundaries, police_district, source,
     tractce, name, neighborhoods_analysis_boundaries, lat, long
-FROM loaded_requests
+FROM {source}
 """
+
+
+def staged_sql(source: str) -> str:
+    """The staging view's reference SQL over any relation with the warehouse columns."""
+    return _STAGED_TEMPLATE.format(source=source)
+
+
+STAGED_REQUESTS_SQL = staged_sql("loaded_requests")

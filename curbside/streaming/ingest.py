@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside import schemas
 from curbside.plans import marts, staging
 from curbside.plans.enrich import Enricher
-from curbside.plans.ingest import RequestLake, land_batch
+from curbside.plans.ingest import LAKE_SQL, RequestLake, land_batch
 from curbside.sources.table_log import TableLog
 
 COUNTS_KEYS = marts.DAILY_TOTAL_KEYS
@@ -99,3 +99,10 @@ def start_ingest_stream(
     else:
         writer = writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+
+# Reference SQL (DuckDB): the daily total mart over the lake landed from the whole feed.
+STREAM_DAILY_COUNTS_SQL = marts.mart_sql(
+    marts.DAILY_TOTAL_KEYS, source=f"(SELECT {', '.join(schemas.WAREHOUSE_COLUMNS)} FROM ({LAKE_SQL}))"
+)

@@ -1,5 +1,6 @@
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside import jobs, schemas
@@ -167,3 +168,23 @@ def test_catalog_table_sees_partitions_of_later_landings(spark, small_dir):
     lake_total = jobs.incremental_ingest(spark, small_dir).count()
     assert sum(r.row_count for r in rows) == lake_total
     assert len({r.request_month for r in rows}) == len(rows)
+
+
+LANDING_SQL = [
+    ("incremental_ingest", "LAKE_SQL"),
+    ("backfill_from_start", "BACKFILL_FROM_START_SQL"),
+    ("cursor_max_time", "CURSOR_MAX_TIME_SQL"),
+    ("register_lake_table", "REGISTER_LAKE_TABLE_SQL"),
+    ("count_pending", "COUNT_PENDING_SQL"),
+    ("incremental_load", "INCREMENTAL_LOAD_SQL"),
+    ("stream_load", "INCREMENTAL_LOAD_SQL"),
+    ("dedupe_warehouse", "DEDUPE_WAREHOUSE_SQL"),
+    ("dedup_latest_version", "DEDUP_LATEST_VERSION_SQL"),
+]
+
+
+
+@pytest.mark.parametrize("name,const", LANDING_SQL, ids=[n for n, _ in LANDING_SQL])
+def test_landing_job_matches_sql(spark, mid_dir, name, const):
+    sql = getattr(ingest, const, None) or getattr(load, const)
+    assert_same_rows(getattr(jobs, name)(spark, mid_dir), duck(mid_dir), sql)
