@@ -87,6 +87,7 @@ def load_tract_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spatial_join_within(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse request points joined to every tract polygon strictly containing them."""
     points = tables.loaded_requests(spark, tables_dir).select("service_request_id", "lat", "long")
+    points = tables.spread(spark, points, ["service_request_id", "lat"])
     return spatial.assign_polygons(points, tract_layer(spark, tables_dir), spatial.LAYER_ATTRIBUTES)
 
 

@@ -43,14 +43,25 @@ def gazetteer_fits_broadcast(gazetteer: DataFrame, max_rows: int = MAX_BROADCAST
     return gazetteer.count() <= max_rows
 
 
-def geocode_candidates(typed: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Distinct candidate addresses with their distinct request count and gazetteer presence."""
+def _sized(gazetteer_side: DataFrame, broadcast_ok: bool) -> DataFrame:
+    return F.broadcast(gazetteer_side) if broadcast_ok else gazetteer_side
+
+
+def geocode_candidates(typed: DataFrame, gazetteer: DataFrame, broadcast_ok: bool | None = None) -> DataFrame:
+    """Distinct candidate addresses with their distinct request count and gazetteer presence.
+
+    The count is a two-phase distinct aggregation, so an address shared by a
+    large share of the rows is pre-aggregated before it is shuffled.
+    """
+    if broadcast_ok is None:
+        broadcast_ok = gazetteer_fits_broadcast(gazetteer)
     cands = typed.where(is_candidate(F.col("lat"), F.col("address")))
     per_address = cands.groupBy("address").agg(
         F.countDistinct("service_request_id").alias("n_requests")
     )
-    known = gazetteer.select(F.col("address").alias("_g_address")).distinct().withColumn(
-        "_known", F.lit(True)
+    known = _sized(
+        gazetteer.select(F.col("address").alias("_g_address")).distinct().withColumn("_known", F.lit(True)),
+        broadcast_ok,
     )
     joined = per_address.join(known, per_address["address"] == known["_g_address"], "left")
     return joined.select(
@@ -60,12 +71,14 @@ def geocode_candidates(typed: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def geocode_lookup(typed: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def geocode_lookup(typed: DataFrame, gazetteer: DataFrame, broadcast_ok: bool | None = None) -> DataFrame:
     """One row per distinct (request id, candidate address) found in the gazetteer."""
+    if broadcast_ok is None:
+        broadcast_ok = gazetteer_fits_broadcast(gazetteer)
     cands = typed.where(is_candidate(F.col("lat"), F.col("address"))).select(
         "service_request_id", "address"
     ).distinct()
-    g = _gazetteer_side(gazetteer)
+    g = _sized(_gazetteer_side(gazetteer), broadcast_ok)
     found = cands.join(g, cands["address"] == g["_g_address"], "inner")
     return found.select(
         "service_request_id",

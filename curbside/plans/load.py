@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbside import schemas
 from curbside.operators import dedup
@@ -102,22 +103,44 @@ def dedupe_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return warehouse.read()
 
 
+ID_BUCKET = "id_bucket"
+STATE_SCHEMA = T.StructType(schemas.TYPED_SCHEMA.fields + [T.StructField(ID_BUCKET, T.LongType())])
+
+
 class CurrentState:
-    """A table holding the latest delivered version of every request (an upsert by id)."""
+    """A table holding the latest delivered version of every request (an upsert by id).
+
+    Rows are kept in partitions of consecutive request ids.  Ids grow with
+    entry time, so a day's updates (new requests and closings of recent ones)
+    fall in a few recent buckets; a merge reads and rewrites only the buckets
+    its updates touch and replaces them in one commit.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ids_per_bucket: int = 250_000):
         self.spark = spark
-        self.log = TableLog(spark, root)
+        self.ids_per_bucket = ids_per_bucket
+        self.log = TableLog(spark, root, partition_by=[ID_BUCKET])
 
     def read(self) -> DataFrame:
-        return self.log.read(schemas.TYPED_SCHEMA)
+        return self.log.read(STATE_SCHEMA).select(*schemas.TYPED_COLUMNS)
 
     def merge(self, typed_updates: DataFrame, key: str) -> None:
         """Merge typed rows: per id, the greatest update wins (then pull, then fetch time)."""
         if self.log.has_key(key):
             return
-        merged = dedup.latest_delivered_version(self.read().unionByName(typed_updates))
-        self.log.replace(merged, key=key)
+        bucket = F.floor(F.col("service_request_id") / F.lit(self.ids_per_bucket)).cast("long")
+        updates = typed_updates.withColumn(ID_BUCKET, bucket).checkpoint(eager=True)
+        touched = [r[0] for r in updates.select(ID_BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = self.log.read(STATE_SCHEMA).where(F.col(ID_BUCKET).isin(touched))
+        merged = dedup.keep_greatest(
+            current.unionByName(updates),
+            "service_request_id",
+            [F.col("updated_datetime"), F.col("pull_id"), F.col("fetched_at")],
+        )
+        partitions = [f"{ID_BUCKET}={b}" for b in touched]
+        self.log.replace_partitions(merged, partitions, key=key)
 
 
 

@@ -15,6 +15,7 @@ commit log.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,15 +109,21 @@ def build_marts(spark: SparkSession, staged: DataFrame, marts_root: str) -> Data
     checkpoint_root(spark)
     fine = distinct_request_keys(staged).checkpoint(eager=True)
     run = uuid.uuid4().hex[:12]
-    rows = []
-    for name, mart in marts_from_keys(fine).items():
+
+    def rebuild(item):
+        name, mart = item
         log = TableLog(spark, f"{marts_root.rstrip('/')}/{name}")
         log.replace(mart, key=f"rebuild-{run}")
         written = log.read(mart.schema)
         stats = written.agg(
             F.count(F.lit(1)).alias("row_count"), F.sum(MEASURE).alias("total_requests")
         ).first()
-        rows.append((name, int(stats["row_count"]), int(stats["total_requests"] or 0)))
+        return name, int(stats["row_count"]), int(stats["total_requests"] or 0)
+
+    # The three marts are independent jobs over the same checkpointed key set;
+    # submitting them together lets the scheduler fill the cluster with all three.
+    with ThreadPoolExecutor(max_workers=len(MART_KEYS)) as pool:
+        rows = list(pool.map(rebuild, marts_from_keys(fine).items()))
     return spark.createDataFrame(rows, "mart string, row_count bigint, total_requests bigint")
 
 

@@ -71,6 +71,9 @@ class TableLog:
         for entry in self.entries():
             if entry.get("replace"):
                 files = []
+            dropped = tuple(f"{p}/" for p in entry.get("replace_partitions", []))
+            if dropped:
+                files = [f for f in files if not f.startswith(dropped)]
             files.extend(entry.get("files", []))
         return self.absolute(files)
 
@@ -129,13 +132,21 @@ class TableLog:
             moved.append(target_rel)
         return moved
 
-    def commit(self, key: str, files: list[str], replace: bool = False, meta: dict | None = None) -> int:
+    def commit(
+        self,
+        key: str,
+        files: list[str],
+        replace: bool = False,
+        meta: dict | None = None,
+        replace_partitions: list[str] | None = None,
+    ) -> int:
         existing = self.entries()
         seq = (existing[-1]["seq"] + 1) if existing else 0
         entry = {
             "seq": seq,
             "key": key,
             "replace": replace,
+            "replace_partitions": list(replace_partitions or []),
             "files": files,
             "meta": meta or {},
             "committed_at": time.time(),
@@ -162,6 +173,14 @@ class TableLog:
         self.commit(key, files, replace=True, meta=meta)
         return files
 
+    def replace_partitions(self, df: DataFrame, partitions: list[str], key: str, meta: dict | None = None) -> list[str]:
+        """Atomically replace the named partition folders (``col=value``) with a new batch."""
+        if self.has_key(key):
+            return []
+        files = self.publish(self.stage(df))
+        self.commit(key, files, meta=meta, replace_partitions=partitions)
+        return files
+
     def include_existing(self, paths: list[str], key: str = "base") -> None:
         """Start the table from files that already exist elsewhere (not copied)."""
         if not self.has_key(key):
