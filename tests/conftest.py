@@ -47,3 +47,9 @@ def duck(tables_dir: str):
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    """The largest scale, where daily series are long and dense enough to score forecasts."""
+    return os.path.join(data_root(), "sf0.1")
