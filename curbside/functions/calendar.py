@@ -27,6 +27,11 @@ def month_end_date(d: Column) -> Column:
     return F.last_day(d)
 
 
+def month_number(d: Column) -> Column:
+    """Month of a date, 1..12."""
+    return F.month(d)
+
+
 def month_start(ts: Column) -> Column:
     """First day of the month of a timestamp, as a date (NULL stays NULL)."""
     return F.trunc(ts.cast("date"), "month")

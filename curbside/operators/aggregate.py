@@ -47,3 +47,8 @@ def dense_position(value: Column, descending: bool = True) -> Column:
     """1 + number of rows with a strictly larger (or smaller) value; ties share a position."""
     order = value.desc() if descending else value.asc()
     return F.rank().over(Window.orderBy(order))
+
+
+def sort_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Ascending output order with NULLs last (for presentation only, never below an aggregate)."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in columns])

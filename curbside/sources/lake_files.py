@@ -23,3 +23,13 @@ def read_parquet_batches(spark: SparkSession, folder: str, schema: T.StructType)
         .parquet(folder)
     )
     return conform(raw, schema)
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Stack batches row-wise by column name; a column missing from a batch is NULL, duplicates stay."""
+    if not batches:
+        raise ValueError("no batches to union")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

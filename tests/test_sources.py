@@ -156,3 +156,23 @@ def test_tract_layer_rows_and_null_geometry(spark, odd_dir):
     good = layer.where(F.col("coordinates").isNotNull()).first()
     flat = [p for part in good.coordinates for ring in part for p in ring]
     assert good.vertices == len(flat) and good.min_long == min(p[0] for p in flat)
+
+
+def test_feature_collection_round_trip_to_rows(spark, small_dir):
+    features = jobs.export_tract_geojson(spark, small_dir)
+    path = new_work_dir(spark, "fc")
+    boundaries.write_feature_collection(features, path)
+    rows = boundaries.read_feature_collection(spark, path)
+    assert rows.count() == features.count()
+    assert "properties.neighborhoods_analysis_boundaries" in rows.columns
+    layer = jobs.load_tract_boundaries(spark, small_dir).where(F.col("coordinates").isNotNull())
+    want = {(r.tractce, r.neighborhoods_analysis_boundaries) for r in layer.collect()}
+    got = {(r["id"], r["properties.neighborhoods_analysis_boundaries"]) for r in rows.collect()}
+    assert got == want
+
+
+def test_union_batches_aligns_by_name(spark):
+    a = spark.createDataFrame([(1, "x")], "id long, a string")
+    b = spark.createDataFrame([("y", 2), ("y", 2)], "b string, id long")
+    got = sorted(tuple(r) for r in lake_files.union_batches([a, b]).collect())
+    assert got == [(1, "x", None), (2, None, "y"), (2, None, "y")]
