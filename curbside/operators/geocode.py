@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from curbside.operators.clean import TYPED_FEED_SQL
 
-MAX_BROADCAST_ADDRESSES = 3_000_000
+# Gazetteer rows are (address, lat, long); this bound keeps the broadcast near 100 MB.
+MAX_BROADCAST_ADDRESSES = 2_000_000
 
 
 def is_candidate(lat: Column, address: Column) -> Column:

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from curbside.functions import geojson
 
 DEFAULT_CELL_SIZE = 0.0025
-MAX_BROADCAST_CELLS = 2_000_000
+# Cell-index rows carry a few edges each; this bound keeps the broadcast well under a few hundred MB.
+MAX_BROADCAST_CELLS = 500_000
 
 LAYER_ATTRIBUTES = [
     "tractce",

@@ -46,15 +46,16 @@ class TableLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = list(partition_by or [])
+        self._seen: dict[str, dict] = {}
 
     # -- reading the log -------------------------------------------------
     def entries(self) -> list[dict]:
+        """Committed entries in order; commit files already read are not read again."""
         names = [n for n in fs.list_names(self.spark, f"{self.root}/{COMMITS}") if n.endswith(".json")]
-        out = []
-        for name in sorted(names):
-            entry = json.loads(fs.read_text(self.spark, f"{self.root}/{COMMITS}/{name}"))
-            out.append(entry)
-        return out
+        for name in names:
+            if name not in self._seen:
+                self._seen[name] = json.loads(fs.read_text(self.spark, f"{self.root}/{COMMITS}/{name}"))
+        return [self._seen[n] for n in sorted(names)]
 
     def has_key(self, key: str) -> bool:
         return any(e.get("key") == key for e in self.entries())
