@@ -48,6 +48,12 @@ def weekday_label(index: Column, day: Column) -> Column:
     return F.concat_ws(" - ", index.cast("string"), day)
 
 
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal (independent of the session time zone)."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def cursor_text(ts: Column) -> Column:
     """A timestamp cut to whole seconds, written yyyy-MM-ddTHH:mm:ss."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")

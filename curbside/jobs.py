@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import schemas
+from curbside.functions.calendar import wall_clock
 from curbside.operators import clean, geocode, spatial
 from curbside.plans import boundaries, dashboard, enrich, forecast, ingest, load, marts, staging
 from curbside.sources import csv_files, jdbc, tables
@@ -301,7 +302,7 @@ def jdbc_warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex[:12]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     warehouse = tables.loaded_requests(spark, tables_dir)
-    early = F.col("requested_datetime") < F.lit(JDBC_SPLIT)
+    early = F.col("requested_datetime") < wall_clock(JDBC_SPLIT)
     jdbc.append_rows(warehouse.where(early), url, "WAREHOUSE", props)
     jdbc.append_rows(warehouse.where(~F.coalesce(early, F.lit(False))), url, "WAREHOUSE", props)
     return jdbc.read_parallel(spark, url, "WAREHOUSE", schemas.WAREHOUSE_SCHEMA, properties=props)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import schemas
-from curbside.functions.calendar import cursor_text, month_start
+from curbside.functions.calendar import cursor_text, month_start, wall_clock
 from curbside.operators import clean, dedup
 from curbside.operators.clean import TYPED_FEED_SQL
 from curbside.plans.enrich import Enricher, enrich_sql
@@ -112,7 +112,7 @@ def land_batch(
     lake.quarantine.append(bad, key=key, meta={"last_pull": last_pull})
     typed = clean.cast_request_types(raw)
     if start is not None:
-        typed = typed.where(F.col("requested_datetime") >= F.lit(start))
+        typed = typed.where(F.col("requested_datetime") >= wall_clock(start))
     first = dedup.first_delivered_version(typed).checkpoint(eager=True)
     stats = first.agg(
         F.count(F.lit(1)).alias("n"),

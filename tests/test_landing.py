@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside import jobs, schemas
+from curbside.functions.calendar import wall_clock
 from curbside.operators import clean, dedup
 from curbside.plans import ingest, load
 from curbside.session import new_work_dir
@@ -115,10 +116,10 @@ def test_resume_ignores_uncommitted_partial_files(spark, small_dir):
 
 def test_backfill_keeps_requests_from_start(spark, small_dir):
     rows = jobs.backfill_from_start(spark, small_dir)
-    assert rows.where(F.col("requested_datetime") < F.lit(jobs.BACKFILL_START)).count() == 0
+    assert rows.where(F.col("requested_datetime") < wall_clock(jobs.BACKFILL_START)).count() == 0
     assert rows.where(F.col("requested_datetime").isNull()).count() == 0
     full = jobs.incremental_ingest(spark, small_dir)
-    kept = full.where(F.col("requested_datetime") >= F.lit(jobs.BACKFILL_START))
+    kept = full.where(F.col("requested_datetime") >= wall_clock(jobs.BACKFILL_START))
     # ids first delivered before the start keep no earlier version in the backfill
     assert rows.select("service_request_id").distinct().count() >= kept.select("service_request_id").distinct().count()
 
