@@ -30,8 +30,12 @@ def cast_request_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows failing typing, with the first failing check as reason."""
-    return clean.quarantine_bad_records(tables.request_feed(spark, tables_dir))
+    """Feed rows failing typing, with the first failing check, written to a quarantine table."""
+    from curbside.sources.table_log import TableLog
+
+    table = TableLog(spark, new_work_dir(spark, "quarantine"))
+    table.append(clean.quarantine_bad_records(tables.request_feed(spark, tables_dir)), key="feed")
+    return table.read(schemas.QUARANTINE_SCHEMA)
 
 
 # -- staging and marts --------------------------------------------------------

@@ -127,6 +127,31 @@ def land_batch(
     return n_ids
 
 
+ROWS_PER_COMMIT = 5_000_000
+
+
+def pull_groups(pending: DataFrame, rows_per_commit: int = ROWS_PER_COMMIT) -> list[tuple[int, int]]:
+    """Consecutive ranges of whole pulls holding up to ``rows_per_commit`` rows each.
+
+    Reads one row per pending pull (pull id and row count), which is
+    metadata-sized; a single pull larger than the budget gets a range of its own.
+    """
+    sizes = pending.groupBy("pull_id").count().orderBy("pull_id").collect()
+    groups: list[tuple[int, int]] = []
+    start, rows = None, 0
+    for r in sizes:
+        if start is not None and rows + r["count"] > rows_per_commit:
+            groups.append((start, last))
+            start, rows = None, 0
+        if start is None:
+            start = r["pull_id"]
+        rows += r["count"]
+        last = r["pull_id"]
+    if start is not None:
+        groups.append((start, last))
+    return groups
+
+
 def ingest_pulls(
     spark: SparkSession,
     lake: RequestLake,
@@ -136,12 +161,16 @@ def ingest_pulls(
     upto_pull: int | None = None,
     start: dt.datetime | None = None,
     table_name: str | None = None,
+    rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> dict:
-    """Land every pull after the lake's last landed pull (up to ``upto_pull``) in one commit.
-
-    ``start`` keeps only requests made at or after it (a backfill into an
-    empty lake).  When ``table_name`` is given the lake is registered as a
-    catalog table and its partitions refreshed after the commit.
+    """Land every pull after the lake's last landed pull (up to ``upto_pull``).
+
+    Progress is committed at pull boundaries: pending pulls are landed in
+    consecutive groups of whole pulls (a daily run is one group), each group
+    in one commit recording its last pull, so a stopped catch-up resumes after
+    the last committed group.  ``start`` keeps only requests made at or after
+    it (a backfill into an empty lake).  When ``table_name`` is given the lake
+    is registered as a catalog table and its partitions refreshed.
     """
     last = lake.last_pull()
     pending = feed
@@ -149,24 +178,26 @@ def ingest_pulls(
         pending = pending.where(F.col("pull_id") > F.lit(last))
     if upto_pull is not None:
         pending = pending.where(F.col("pull_id") <= F.lit(upto_pull))
-    bounds = pending.agg(F.min("pull_id").alias("lo"), F.max("pull_id").alias("hi")).first()
-    if bounds["hi"] is None:
-        return {"landed_ids": 0, "first_pull": None, "last_pull": last}
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    key = f"pulls-{lo}-{hi}"
-    added = land_batch(
-        spark,
-        lake,
-        pending,
-        Enricher(gazetteer, layer),
-        key=key,
-        last_pull=hi,
-        start=start,
-        quarantine_after=lake.quarantine.latest_meta("last_pull"),
-    )
+    groups = pull_groups(pending, rows_per_commit)
+    if not groups:
+        return {"batch_ids": 0, "first_pull": None, "last_pull": last}
+    enricher = Enricher(gazetteer, layer)
+    added = 0
+    for lo, hi in groups:
+        batch = pending.where(F.col("pull_id").between(lo, hi))
+        added += land_batch(
+            spark,
+            lake,
+            batch,
+            enricher,
+            key=f"pulls-{lo}-{hi}",
+            last_pull=hi,
+            start=start,
+            quarantine_after=lake.quarantine.latest_meta("last_pull"),
+        )
     if table_name:
         lake.register(table_name)
-    return {"landed_ids": added, "first_pull": lo, "last_pull": hi}
+    return {"batch_ids": added, "first_pull": groups[0][0], "last_pull": groups[-1][1]}
 
 
 def cursor_max_time(lake_rows: DataFrame) -> DataFrame:

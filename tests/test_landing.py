@@ -96,6 +96,19 @@ def test_split_runs_and_reruns_equal_one_run(spark, small_dir):
     assert quarantined == clean.quarantine_bad_records(feed).count()
 
 
+def test_catch_up_commits_at_pull_boundaries(spark, small_dir):
+    feed, gaz, layer = _inputs(spark, small_dir)
+    grouped = ingest.RequestLake(spark, new_work_dir(spark, "lake-grouped"))
+    ingest.ingest_pulls(spark, grouped, feed, gaz, layer, rows_per_commit=400)
+    keys = [e["key"] for e in grouped.log.entries()]
+    assert len(keys) >= 3
+    bounds = [tuple(int(x) for x in k.split("-")[1:]) for k in keys]
+    assert all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
+    whole = ingest.RequestLake(spark, new_work_dir(spark, "lake-one"))
+    ingest.ingest_pulls(spark, whole, feed, gaz, layer)
+    assert rows_of_spark(grouped.read()) == rows_of_spark(whole.read())
+
+
 def test_resume_ignores_uncommitted_partial_files(spark, small_dir):
     feed, gaz, layer = _inputs(spark, small_dir)
     pulls = sorted(r.pull_id for r in feed.select("pull_id").distinct().collect())
