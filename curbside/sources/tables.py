@@ -23,17 +23,22 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(spark: SparkSession, df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than the cluster has slots.
+MAX_SPREAD_SPLITS = 64
+
 
-    A large table already arrives in many splits and is returned as is; a
-    small file read in one or two splits would otherwise run every row-level
-    step (validation, geocoding, polygon tests) in one task.  Rows are hashed
-    on near-unique record columns (no sort is needed, unlike round-robin),
-    and filters and column pruning still reach the scan below the exchange.
+def spread(spark: SparkSession, df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a small scan over all cores when it has very few input splits.
+
+    A small file read in one or two splits would otherwise run every
+    row-level step (validation, geocoding, polygon tests) in one task.  Only
+    scans of fewer than ``min(slots, MAX_SPREAD_SPLITS)`` splits (a few GB at
+    most) are redistributed; larger tables already arrive in many splits and
+    are never reshuffled for this.  Rows are hashed on near-unique record
+    columns (no sort is needed, unlike round-robin), and filters and column
+    pruning still reach the scan below the exchange.
     """
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < min(slots, MAX_SPREAD_SPLITS):
         return df.repartition(slots, *keys)
     return df
 
