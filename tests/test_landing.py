@@ -1,5 +1,3 @@
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
