@@ -78,3 +78,21 @@ def test_build_marts_rerun_writes_identical_tables(spark, small_dir):
     second = rows_of_spark(marts.build_marts(spark, staged, root))
     after = rows_of_spark(marts.read_mart(spark, root, "daily_by_geo", schema))
     assert first == second and before == after
+
+
+def test_lake_anti_join_broadcasts_the_batch_not_the_lake(spark, small_dir):
+    from curbside.plans import ingest
+    from curbside.session import new_work_dir
+    from curbside.sources import tables
+
+    feed, gaz, layer = tables.request_feed(spark, small_dir), tables.address_book(spark, small_dir), jobs.tract_layer(spark, small_dir)
+    pulls = sorted(r.pull_id for r in feed.select("pull_id").distinct().collect())
+    lake = ingest.RequestLake(spark, new_work_dir(spark, "lake-plan"))
+    ingest.ingest_pulls(spark, lake, feed, gaz, layer, upto_pull=pulls[len(pulls) // 2])
+    batch = dedup.first_delivered_version(jobs.clean.cast_request_types(feed.where(F.col("pull_id") > pulls[len(pulls) // 2])))
+    plan = _plan(ingest.exclude_landed(batch, lake, 10, 0, 10**12))
+    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "LeftAnti" in plan
+    # the lake is read as its id column only, with the batch's id range pushed to the scan
+    assert "GreaterThanOrEqual(service_request_id,0)" in plan
+    assert "ReadSchema: struct<service_request_id:bigint>" in plan
