@@ -46,7 +46,7 @@ PERCENT = 85
 TILE_SETS = 4096
 FREQUENT_SETS = 32  # a shingle that this many sets have among their first is frequent
 FREQUENT_SHINGLES = 200_000  # of those, how many are put last: 1.6 MB in every task
-SIGNATURE_BITS = 512
+MAX_BAND = 12  # band k holds sets of 2**(k-1) to 2**k shingles and has signatures of 2**k bits
 
 SETS = "n_shingles long, set_a long, set_b long, signature binary, first array<long>"
 _SETS_TYPE = pa.struct([
@@ -103,7 +103,7 @@ def _described(size: int, percent: int, frequent):
             sizes.append(n)
             a.append(np.bitwise_xor.reduce(mix(found + np.uint64(1))) if n else 0)
             b.append(np.add.reduce(mix(found ^ np.uint64(0x5555))) if n else 0)
-            signatures.append(bitmap(found, SIGNATURE_BITS).tobytes())
+            signatures.append(bitmap(found, 1 << signature_band(n, percent)).tobytes())
             first.append(meet)
             lengths.append(len(meet))
         values = pa.array(np.concatenate(first).view(np.int64))
@@ -114,6 +114,11 @@ def _described(size: int, percent: int, frequent):
     return described
 
 
+def signature_band(n: int, percent: int) -> int:
+    """The highest size band in which a set of n shingles can meet a set it links to."""
+    return min(max((100 * n // percent).bit_length(), 6), MAX_BAND)
+
+
 def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
     """A signature with the bit of each shingle set, as 64-bit words."""
     flags = np.zeros(bits, np.uint8)
@@ -161,50 +166,65 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _tiles(rows: DataFrame, key: str) -> DataFrame:
+def _tiles(rows: DataFrame, *key: str) -> DataFrame:
     """Rows keyed by ``tile``: one for each value of ``key``, or one for each pair of parts if it has many rows."""
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     parts = F.ceil(F.col("members") / F.lit(TILE_SETS)).cast("int")
     own = F.pmod(F.hash("id", F.lit(7)), F.col("parts"))
     pairs = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    tile = F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other"))
+    tile = F.xxhash64(*key, F.least("part", "other"), F.greatest("part", "other"))
     return (
-        rows.join(counts.select(key, parts.alias("parts")), key)
+        rows.join(counts.select(*key, parts.alias("parts")), [*key])
         .withColumn("part", own).withColumn("other", pairs).withColumn("tile", tile)
-        .drop(key, "parts", "part", "other")
+        .drop("parts", "part", "other")
     )
 
 
+def _folded(signatures: pa.ChunkedArray, bits: int) -> np.ndarray:
+    """Signatures as rows of 64-bit words, those of twice the width folded to ``bits``."""
+    rows = signatures.to_pylist()
+    wide = np.array([8 * len(row) > bits for row in rows])
+    maps = np.empty((len(rows), bits // 64), np.uint64)
+    maps[~wide] = np.frombuffer(b"".join(r for r, w in zip(rows, wide) if not w), np.uint64).reshape(-1, bits // 64)
+    halves = np.frombuffer(b"".join(r for r, w in zip(rows, wide) if w), np.uint64).reshape(-1, 2, bits // 64)
+    maps[wide] = halves[:, 0] | halves[:, 1]
+    return maps
+
+
 def _candidates(percent: int):
     """Chains the sets of each tile whose signatures allow a link."""
 
     def chained(batches):
         for table in _groups(batches, "tile"):
-            tiles, ids = table["tile"].to_numpy(), table["id"].to_numpy()
-            sizes = table["n_shingles"].to_numpy()
-            maps = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
-            edges = np.flatnonzero(np.diff(tiles, prepend=tiles[0] - 1, append=tiles[-1] - 1)) if len(tiles) else []
-            found = []
-            counts = np.diff(edges)
-            two = edges[:-1][counts == 2]
-            n, m = sizes[two], sizes[two + 1]
-            most = np.minimum(
-                n - np.bitwise_count(maps[two] & ~maps[two + 1]).sum(axis=1, dtype=np.int64),
-                m - np.bitwise_count(maps[two + 1] & ~maps[two]).sum(axis=1, dtype=np.int64),
-            )
-            two = two[100 * most >= percent * (n + m - most)]
-            found.append(np.stack([ids[two], ids[two + 1]], axis=1))
-            for at, count in zip(edges[:-1][counts > 2], counts[counts > 2], strict=True):
-                test = partial(may_link, sizes[at : at + count], maps[at : at + count], percent)
-                pairs = [(ids[at + i], ids[at + j]) for i, j in spread(count, test)]
-                if pairs:
-                    found.append(np.array(pairs, np.int64))
+            found = [np.empty((0, 2), np.int64)]
+            bands = table["band"].to_numpy()
+            for band in np.unique(bands):
+                found += _chained(table.filter(pa.array(bands == band)), 1 << int(band), percent)
             pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return chained
 
 
+def _chained(table: pa.Table, bits: int, percent: int) -> Iterator[np.ndarray]:
+    tiles, ids, sizes = (table[name].to_numpy() for name in ("tile", "id", "n_shingles"))
+    maps = _folded(table["signature"], bits)
+    edges = np.flatnonzero(np.diff(tiles, prepend=tiles[0] - 1, append=tiles[-1] - 1))
+    counts = np.diff(edges)
+    two = edges[:-1][counts == 2]  # most tiles are pairs: all of them at once
+    n, m = sizes[two], sizes[two + 1]
+    most = np.minimum(
+        n - np.bitwise_count(maps[two] & ~maps[two + 1]).sum(axis=1, dtype=np.int64),
+        m - np.bitwise_count(maps[two + 1] & ~maps[two]).sum(axis=1, dtype=np.int64),
+    )
+    two = two[100 * most >= percent * (n + m - most)]
+    yield np.stack([ids[two], ids[two + 1]], axis=1)
+    for at, count in zip(edges[:-1][counts > 2], counts[counts > 2], strict=True):
+        test = partial(may_link, sizes[at : at + count], maps[at : at + count], percent)
+        if pairs := [(ids[at + i], ids[at + j]) for i, j in spread(count, test)]:
+            yield np.array(pairs, np.int64)
+
+
 def _exact(size: int, percent: int):
     """Chains the texts of each block whose shingle sets reach the threshold."""
 
@@ -222,9 +242,9 @@ def _exact(size: int, percent: int):
 
 
 def block_links(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
-    """The exact test inside a block: bitmaps about as wide as the sets, then sorted-array intersection."""
+    """The exact test inside a block: bitmaps as wide as the largest set, then sorted-array intersection."""
     sizes = np.array([len(s) for s in sets])
-    bits = max(64, 1 << int(np.median(sizes)).bit_length())
+    bits = max(64, 1 << int(sizes.max()).bit_length())
     maps = np.stack([bitmap(s, bits) for s in sets])
 
     def linked(i: int, others: np.ndarray) -> np.ndarray:
@@ -261,12 +281,15 @@ def similar_groups(
     filled = sets.where("n_shingles > 0 and id is not null")
     one = filled.groupBy(*same).agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("first").alias("first"))
     one = written(one, "distinct-sets")
-    tiles = _tiles(one.select("id", F.explode("first").alias("shingle")), "shingle")
+    bands = [F.length(F.bin(n)).cast("int") for n in (F.col("n_shingles"), F.floor(100 * F.col("n_shingles") / percent))]
+    bands = F.array_distinct(F.transform(F.array(*bands), lambda k: F.least(F.greatest(k, F.lit(6)), F.lit(MAX_BAND))))
+    met = one.select("id", F.explode("first").alias("shingle"), bands.alias("bands"))
+    tiles = _tiles(met.select("id", "shingle", F.explode("bands").alias("band")), "shingle", "band").drop("shingle")
     tiles = tiles.join(one.select("id", "n_shingles", "signature"), "id")
     pairs = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_candidates(percent), "a long, b long")
 
     blocks = _tiles(components(pairs).withColumnRenamed("component", "block"), "block")
-    blocks = texts.join(blocks, "id").repartition("tile").sortWithinPartitions("tile")
+    blocks = texts.join(blocks.hint("merge"), "id").repartition("tile").sortWithinPartitions("tile")
     links = blocks.mapInArrow(_exact(size, percent), "a long, b long")
 
     copies = filled.join(one.select(*same, F.col("id").alias("b")), same).select(F.col("id").alias("a"), "b")
