@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ class Encoder:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.special = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        self.tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
+        tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
+        self.by_id = np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], object)
         self.markers = regex.compile("|".join(f"({regex.escape(s)})" for s in self.special)) if self.special else None
         splitter = next(p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(splitter["pattern"]["Regex"])
@@ -113,9 +115,9 @@ class Encoder:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no final form of sigma
         return b"".join(map(self.word_ids, self.words.findall(text.lower())))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens of the ids, separated by spaces, as the tokenizer file defines no decoder."""
-        return " ".join([self.tokens[i] for i in ids if i in self.tokens])
+        return " ".join(self.by_id[ids[(ids >= 0) & (ids < len(self.by_id))].astype(np.int64)].tolist())
 
 
 @lru_cache(2)
@@ -147,7 +149,9 @@ def decode(ids: Column, tokenizer) -> Column:
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer.value)
-        return pa.array([encoder.decode(r.as_py() or []) for r in rows], pa.string())
+        values = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))])
+        return pa.array([encoder.decode(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string())
 
     return decoded(ids)
 

@@ -48,11 +48,13 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block(dims)
 
 
-def best(query: np.ndarray, columns: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of the candidates that can be among the k best, all ties included."""
+def best(query: np.ndarray, columns: np.ndarray, rest: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and scores of the candidates that can be among the k best, all ties included.
+
+    ``rest`` holds the candidates' remaining norms.
+    """
     left = np.arange(columns.shape[1])
     score = np.zeros(len(left))
-    rest = _remaining(columns)
     own = _remaining(query[:, None])[:, 0]
     for at in range(0, len(query), STEP):
         score += query[at : at + STEP] @ (columns[at : at + STEP] if len(left) == columns.shape[1] else columns[at : at + STEP, left])
@@ -80,9 +82,10 @@ def _search(k: int):
                 ids, queries = (np.frombuffer(row[name], np.int64) for name in ("ids", "q_ids"))
                 columns = np.frombuffer(row["vectors"]).reshape(row["dims"], -1)
                 wanted = np.frombuffer(row["q_vectors"]).reshape(row["dims"], -1)
+                rest = _remaining(columns)
                 found: list[tuple[np.ndarray, ...]] = []
                 for q, query in zip(queries, wanted.T):
-                    at, scores = best(query, columns, k + 1)  # the query itself may be among them
+                    at, scores = best(query, columns, rest, k + 1)  # the query itself may be among them
                     at, scores = at[ids[at] != q], scores[ids[at] != q]
                     order = np.lexsort((ids[at], -scores))[:k]
                     found.append((np.full(len(order), q), ids[at][order], scores[order].astype(np.int64)))
