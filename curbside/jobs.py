@@ -38,6 +38,11 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(schemas.QUARANTINE_SCHEMA)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per pull and reason beside the rows delivered, zeros included."""
+    return clean.quarantine_summary(tables.request_feed(spark, tables_dir))
+
+
 # -- staging and marts --------------------------------------------------------
 def staged_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage_requests(tables.loaded_requests(spark, tables_dir))
@@ -143,7 +148,8 @@ def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_filtered_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trend narrowed to the tracts whose code ends in '01' (a map selection)."""
     mart = _mart_by_geo(spark, tables_dir)
-    selection = mart.where(F.col("tractce").endswith("01")).select("tractce")
+    ending = tables.loaded_requests(spark, tables_dir).where(F.col("tractce").endswith("01"))
+    selection = [row["tractce"] for row in ending.select("tractce").distinct().collect()]  # at most one a tract
     return dashboard.cross_filtered_trend(mart, selection=selection, level="tractce")
 
 
@@ -179,7 +185,7 @@ def active_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values of the selector and slice dimensions with their counts."""
-    return dashboard.dimension_values(_mart_total(spark, tables_dir), _mart_by_geo(spark, tables_dir))
+    return dashboard.dimension_values(_mart_by_geo(spark, tables_dir))
 
 
 # -- landing: lake, warehouse, current state ----------------------------------
@@ -316,3 +322,13 @@ def jdbc_warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_daily_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """28-day forecast of daily requests per service category (trend plus weekday effect)."""
     return forecast.forecast(_mart_total(spark, tables_dir))
+
+
+def forecast_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast and flat-baseline errors on the last 28 days, appended to a history table and read back."""
+    from curbside.sources.table_log import TableLog
+
+    errors = forecast.holdout_error(_mart_total(spark, tables_dir))
+    history = TableLog(spark, new_work_dir(spark, "forecast-errors"))
+    history.append(errors, key=uuid.uuid4().hex)
+    return history.read(errors.schema)

@@ -68,6 +68,22 @@ def quarantine_bad_records(raw: DataFrame) -> DataFrame:
     return checked.select(*schemas.QUARANTINE_COLUMNS)
 
 
+REASONS = ("missing_id", "bad_id", "bad_requested_datetime", "bad_updated_datetime", "bad_lat", "bad_long")
+
+
+def quarantine_summary(raw: DataFrame) -> DataFrame:
+    """One row per pull and reason: rows delivered by the pull, rows rejected for the reason, and their share."""
+    failed = [F.count(F.when(F.col(REASON) == name, 1)).alias(name) for name in REASONS]
+    pulls = with_failure_reason(raw).groupBy("pull_id").agg(
+        F.min("fetched_at").alias("first_fetched_at"), F.count(F.lit(1)).alias("delivered_rows"), *failed
+    )
+    reasons = F.array(*(F.struct(F.lit(n).alias("reason"), F.col(n).alias("rejected_rows")) for n in REASONS))
+    return pulls.withColumn("r", F.explode(reasons)).select(
+        "pull_id", "r.reason", "first_fetched_at", "delivered_rows", "r.rejected_rows",
+        (F.col("r.rejected_rows") / F.col("delivered_rows")).alias("rejected_share"),
+    )
+
+
 # Reference SQL (DuckDB) over a `request_feed` view: the first failing check per row.
 _CHECKED_FEED_SQL = r"""
 SELECT *,
@@ -110,3 +126,16 @@ QUARANTINED_FEED_SQL = f"""
 SELECT service_request_id, requested_datetime, updated_datetime, lat, long, pull_id, page_no, fetched_at, reason
 FROM ({_CHECKED_FEED_SQL}) WHERE reason IS NOT NULL
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH pulls AS (
+    SELECT pull_id, min(fetched_at) AS first_fetched_at, count(*) AS delivered_rows FROM request_feed GROUP BY pull_id
+),
+reasons AS (
+    SELECT unnest(['missing_id', 'bad_id', 'bad_requested_datetime', 'bad_updated_datetime', 'bad_lat', 'bad_long']) AS reason
+),
+rejected AS (SELECT pull_id, reason, count(*) AS n FROM ({_CHECKED_FEED_SQL}) WHERE reason IS NOT NULL GROUP BY ALL)
+SELECT pull_id, reason, first_fetched_at, delivered_rows, coalesce(n, 0) AS rejected_rows,
+    coalesce(n, 0) / delivered_rows AS rejected_share
+FROM pulls CROSS JOIN reasons LEFT JOIN rejected USING (pull_id, reason)
+"""

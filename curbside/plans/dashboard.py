@@ -43,6 +43,8 @@ def filter_selected_areas(mart: DataFrame, level: str, selection) -> DataFrame:
     if selection is None:
         return mart
     if isinstance(selection, DataFrame):
+        if selection.isEmpty():
+            return mart
         return mart.join(selection.select(level).distinct(), level, "left_semi")
     values = list(selection)
     if not values:
@@ -167,23 +169,16 @@ def resolve_selection(choropleth: DataFrame, selection=DEFAULT_SELECTION) -> Dat
     return choropleth.where(hit).select("tractce", NEIGHBORHOOD).distinct()
 
 
-def dimension_values(mart_total: DataFrame, mart_by_geo: DataFrame) -> DataFrame:
-    """Distinct values (NULL included) of the selector and slice dimensions, with counts."""
-    parts = []
-    for name, source in (
-        ("service_categories", mart_total),
-        ("agency_categories", mart_total),
-        (NEIGHBORHOOD, mart_by_geo),
-        ("tractce", mart_by_geo),
-    ):
-        parts.append(
-            source.select(F.lit(name).alias("dimension"), F.col(name).cast("string").alias("value")).distinct()
-        )
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    counts = values.groupBy("dimension").agg(F.count(F.lit(1)).alias("n_values"))
-    return values.join(F.broadcast(counts), "dimension").select("dimension", "value", "n_values")
+def dimension_values(mart_by_geo: DataFrame) -> DataFrame:
+    """Distinct values (NULL included) of the selector and slice dimensions, with counts.
+
+    The geography mart carries all four dimensions, so one pass over it serves them all.
+    """
+    names = ("service_categories", "agency_categories", NEIGHBORHOOD, "tractce")
+    pairs = F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).cast("string").alias("value")) for name in names))
+    values = mart_by_geo.select(*names).distinct().select(F.explode(pairs).alias("v")).select("v.*").distinct()
+    same = Window.partitionBy("dimension")
+    return values.withColumn("n_values", F.count(F.lit(1)).over(same)).select("dimension", "value", "n_values")
 
 
 # Reference SQL (DuckDB) for the default panels, over a `loaded_requests` view
@@ -205,7 +200,9 @@ WINDOW w AS (PARTITION BY neighborhoods_analysis_boundaries ORDER BY requested_d
 
 
 TREND_SERIES_SQL = _trend_sql("TRUE")
-CROSS_FILTERED_TREND_SQL = _trend_sql("tractce LIKE '%01'")
+CROSS_FILTERED_TREND_SQL = _trend_sql(
+    "(tractce LIKE '%01' OR NOT EXISTS (SELECT 1 FROM loaded_requests WHERE tractce LIKE '%01'))"
+)
 
 WEEKDAY_CATEGORY_MEAN_SQL = f"""
 WITH mart AS ({MART_DAILY_TOTAL_SQL}),

@@ -101,7 +101,7 @@ class FilePageTransport:
             if info.type != pafs.FileType.File or info.base_name.startswith((".", "_")):
                 continue
             with filesystem.open_input_stream(info.path) as stream:
-                for line in stream.read().decode("utf-8").splitlines():
+                for line in stream.read().decode("utf-8").split("\n"):
                     if not line.strip():
                         continue
                     record = json.loads(line)

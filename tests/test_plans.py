@@ -3,9 +3,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from curbside import jobs
-from curbside.operators import dedup
-from curbside.plans import forecast, marts
+from curbside.operators import clean, dedup
+from curbside.plans import dashboard, forecast, marts
 from tests.compare import rows_of_spark
+from tests.conftest import duck
 
 
 def _plan(df) -> str:
@@ -57,8 +58,8 @@ def test_forecast_beats_flat_baseline_on_held_out_days(spark, data_root_dir):
     mart = jobs._mart_total(spark, data_root_dir)
     scores = forecast.holdout_error(mart).collect()
     assert {r.service_categories for r in scores} == {"weather_related", "health_related", "homeless_related", "other"}
-    assert all(r.days == forecast.DEFAULT_HORIZON for r in scores)
-    assert sum(r.model_mae for r in scores) < sum(r.baseline_mae for r in scores)
+    assert sum(r.forecast_mae for r in scores) < sum(r.baseline_mae for r in scores)
+    assert {r.holdout_start for r in scores} == {mart.agg(F.max("requested_date")).first()[0] - dt.timedelta(days=27)}
     out = jobs.forecast_daily_requests(spark, data_root_dir)
     assert out.count() == 4 * forecast.DEFAULT_HORIZON
     assert out.where(F.col("lower_90") > F.col("forecast_requests")).count() == 0
@@ -96,3 +97,22 @@ def test_lake_anti_join_broadcasts_the_batch_not_the_lake(spark, small_dir):
     # the lake is read as its id column only, with the batch's id range pushed to the scan
     assert "GreaterThanOrEqual(service_request_id,0)" in plan
     assert "ReadSchema: struct<service_request_id:bigint>" in plan
+
+
+def test_quarantine_summary_matches_reference(spark, odd_dir):
+    rows = jobs.quarantine_summary(spark, odd_dir).collect()
+    expected = duck(odd_dir).execute(clean.QUARANTINE_SUMMARY_SQL).fetchall()
+    key = lambda row: (row[0], row[1])
+    assert sorted(map(tuple, rows), key=key) == sorted(expected, key=key)
+    assert sum(r.rejected_rows for r in rows) == jobs.quarantine_bad_records(spark, odd_dir).count() > 0
+
+
+def test_an_empty_selection_keeps_all_areas(spark):
+    mart = spark.createDataFrame([("000100", 2), (None, 3)], "tractce string, daily_requests long")
+    nothing = mart.where("tractce = 'x'").select("tractce")
+    assert [dashboard.filter_selected_areas(mart, "tractce", s).count() for s in (nothing, [], None, ["000100"])] == [2, 2, 2, 1]
+
+
+def test_panels_scan_the_warehouse_once(spark, small_dir):
+    for job in (jobs.cross_filtered_trend, jobs.dimension_values):
+        assert job(spark, small_dir)._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
