@@ -167,8 +167,16 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 
 def _tiles(rows: DataFrame, *key: str) -> DataFrame:
-    """Rows keyed by ``tile``: one for each value of ``key``, or one for each pair of parts if it has many rows."""
-    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    """Rows keyed by ``tile``: one for each value of ``key``, or one for each pair of parts if it has many rows.
+
+    Values of ``key`` that hold the same ids, as the shingles of two copies do, would repeat the same
+    comparisons; the smallest of them stands for all.
+    """
+    hashed = F.xxhash64("id")
+    same = {"low": F.sum(hashed.bitwiseAND(0xFFFFFFFF)), "high": F.sum(F.shiftrightunsigned(hashed, 32))}
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("members"), *(c.alias(n) for n, c in same.items()))
+    counts = counts.where("members > 1").groupBy("members", *same).agg(F.min(F.struct(*key)).alias("key"))
+    counts = counts.select("members", "key.*")
     parts = F.ceil(F.col("members") / F.lit(TILE_SETS)).cast("int")
     own = F.pmod(F.hash("id", F.lit(7)), F.col("parts"))
     pairs = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
