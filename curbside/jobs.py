@@ -69,7 +69,7 @@ def mart_weekly_by_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily total mart with approximate (HyperLogLog++) distinct counts."""
+    """The daily total mart with approximate (HyperLogLog sketch) distinct counts."""
     return marts.approx_daily_distinct(staged_warehouse(spark, tables_dir))
 
 
@@ -283,9 +283,7 @@ def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lake = build_lake(spark, tables_dir)
     warehouse = _warehouse_from(spark, tables_dir)
-    query = start_load_stream(
-        spark, lake, warehouse, new_work_dir(spark, "load-stream-checkpoint"), base_cursor=warehouse.cursor()
-    )
+    query = start_load_stream(spark, lake, warehouse, new_work_dir(spark, "load-stream-checkpoint"))
     query.awaitTermination()
     return warehouse.read_appended()
 

@@ -25,12 +25,10 @@ def aggregate(df: DataFrame, keys: list[str], how: str, value: str, out: str = "
 def pivot_wide(df: DataFrame, index: list[str], column: str, value: str, values: list[str]) -> DataFrame:
     """Long to wide: one column per listed value; a missing cell is NULL.
 
-    Two rows for the same cell are an error, as ``first`` alone would hide them.
+    Two rows for the same cell fail the query, as ``first`` alone would hide them.
     """
-    dup = df.groupBy(*index, column).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"duplicate pivot cell {dup[0].asDict()}")
-    return df.groupBy(*index).pivot(column, values).agg(F.first(value))
+    cell = F.when(F.count(F.lit(1)) > 1, F.raise_error(F.lit("duplicate pivot cell"))).otherwise(F.first(value))
+    return df.groupBy(*index).pivot(column, values).agg(cell)
 
 
 def zscore(value: Column, partition: list[str]) -> Column:

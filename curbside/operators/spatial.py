@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from curbside.functions import geojson
 
 DEFAULT_CELL_SIZE = 0.0025
-# Cell-index rows carry a few edges each; this bound keeps the broadcast well under a few hundred MB.
-MAX_BROADCAST_CELLS = 500_000
+# Edges and rows of the cell index, about 50 bytes each: this bound keeps the broadcast near 100 MB.
+MAX_BROADCAST_EDGES = 2_000_000
 
 LAYER_ATTRIBUTES = [
     "tractce",
@@ -166,7 +166,7 @@ class PolygonIndex:
         layer: DataFrame,
         attributes: list[str],
         cell_size: float = DEFAULT_CELL_SIZE,
-        max_broadcast_cells: int = MAX_BROADCAST_CELLS,
+        max_broadcast_edges: int = MAX_BROADCAST_EDGES,
     ):
         self.attributes = list(attributes)
         self.cell_size = float(cell_size)
@@ -181,7 +181,8 @@ class PolygonIndex:
             *[F.col(a).alias(f"_poly_{a}") for a in self.attributes],
         )
         self.index = index.checkpoint(eager=True)
-        self.broadcast = self.index.count() <= max_broadcast_cells
+        edges = self.index.agg(F.sum(F.size("_edges") + F.lit(1)).alias("n")).first()["n"] or 0
+        self.broadcast = edges <= max_broadcast_edges
 
     def assign(self, points: DataFrame, lon_col: str = "long", lat_col: str = "lat") -> DataFrame:
         """Left join of points to every polygon containing them (see ``assign_polygons``)."""
@@ -216,7 +217,7 @@ def assign_polygons(
     lon_col: str = "long",
     lat_col: str = "lat",
     cell_size: float = DEFAULT_CELL_SIZE,
-    max_broadcast_cells: int = MAX_BROADCAST_CELLS,
+    max_broadcast_edges: int = MAX_BROADCAST_EDGES,
 ) -> DataFrame:
     """Left join of points to every polygon containing them.
 
@@ -224,6 +225,6 @@ def assign_polygons(
     polygon attributes: one row per point and containing polygon, or one row
     with NULL attributes when none contains it (or its coordinates are NULL).
     """
-    index = PolygonIndex(layer, attributes, cell_size, max_broadcast_cells)
+    index = PolygonIndex(layer, attributes, cell_size, max_broadcast_edges)
     return index.assign(points, lon_col, lat_col)
 

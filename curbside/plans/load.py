@@ -23,6 +23,8 @@ from curbside.operators.clean import TYPED_FEED_SQL
 from curbside.plans.ingest import LAKE_SQL, greatest_row_order
 from curbside.sources.table_log import TableLog
 
+STREAM_START = "stream_start"
+
 
 class Warehouse:
     """The warehouse table at ``root``, optionally starting from existing files."""
@@ -42,6 +44,16 @@ class Warehouse:
     def cursor(self):
         return id_cursor(self.read())
 
+    def stream_cursor(self):
+        """The id cursor when the load stream first started.
+
+        It is committed once: a restarted stream that took the current cursor
+        instead would skip lower ids that reach the lake late.
+        """
+        if not self.log.has_key(STREAM_START):
+            self.log.commit(STREAM_START, [], meta={STREAM_START: self.cursor()})
+        return self.log.latest_meta(STREAM_START)
+
     def read_appended(self) -> DataFrame:
         """Rows committed after the starting files (everything but the base)."""
         files: list[str] = []

@@ -14,6 +14,7 @@ commit log.
 
 from __future__ import annotations
 
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -55,7 +56,8 @@ def count_requests(staged: DataFrame, keys: list[str], approximate: bool = False
     """Distinct non-NULL request ids per group; every group present is kept (NULL keys too)."""
     ids = F.col("service_request_id")
     if approximate:
-        measure = F.greatest(F.approx_count_distinct(ids, rsd), F.lit(1)).cast("bigint")
+        sketch = F.hll_sketch_agg(ids, F.lit(math.ceil(2 * math.log2(1.04 / rsd))))  # compact while a group is small
+        measure = F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("bigint")
     else:
         measure = F.countDistinct(ids)
     return staged.groupBy(*keys).agg(measure.alias(MEASURE))
@@ -74,7 +76,7 @@ def mart_weekly_by_geo(staged: DataFrame) -> DataFrame:
 
 
 def approx_daily_distinct(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """mart_daily_total with HyperLogLog++ estimates instead of exact distinct counts."""
+    """mart_daily_total with HyperLogLog sketch estimates instead of exact distinct counts."""
     return count_requests(staged, DAILY_TOTAL_KEYS, approximate=True, rsd=rsd)
 
 

@@ -56,11 +56,11 @@ def start_load_stream(
     lake: RequestLake,
     warehouse: Warehouse,
     checkpoint_dir: str,
-    base_cursor,
     max_commits_per_trigger: int = 10,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the load stream over the lake's commits (from the first one)."""
+    """Start the load stream over the lake's commits (from the first one), or go on from its checkpoint."""
+    base_cursor = warehouse.stream_cursor()
     commits = (
         spark.readStream.schema(COMMIT_SCHEMA)
         .option("maxFilesPerTrigger", max_commits_per_trigger)

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 
 from curbside import jobs
 from curbside.operators import aggregate, geocode
@@ -54,8 +55,8 @@ def test_unknown_aggregate_and_duplicate_pivot_cell_raise(spark):
     df = spark.createDataFrame([("x", "c", 1.0), ("x", "c", 2.0)], "i string, c string, v double")
     with pytest.raises(ValueError):
         aggregate.aggregate(df, ["i"], "median", "v")
-    with pytest.raises(ValueError):
-        aggregate.pivot_wide(df, ["i"], "c", "v", ["c"])
+    with pytest.raises(PySparkException, match="duplicate pivot cell"):
+        aggregate.pivot_wide(df, ["i"], "c", "v", ["c"]).collect()
 
 
 def test_choropleth_numbering_and_selection(spark, odd_dir):

@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside import jobs
@@ -53,7 +54,8 @@ def test_parse_layer_normalizes_and_rejects(spark):
         assert got[bad].coordinates is None and got[bad].geom_type is None and got[bad].parts is None
 
 
-def test_point_in_polygon_cases(spark):
+@pytest.mark.parametrize("max_broadcast_edges", [spatial.MAX_BROADCAST_EDGES, 0])
+def test_point_in_polygon_cases(spark, max_broadcast_edges):
     points = spark.createDataFrame(
         [
             (1, 1.0, 1.0),  # inside A
@@ -70,7 +72,7 @@ def test_point_in_polygon_cases(spark):
         ],
         "id long, long double, lat double",
     )
-    out = spatial.assign_polygons(points, _layer(spark), ["tractce"], cell_size=3.0)
+    out = spatial.assign_polygons(points, _layer(spark), ["tractce"], cell_size=3.0, max_broadcast_edges=max_broadcast_edges)
     got = sorted((r.id, r.tractce) for r in out.collect())
     assert got == sorted(
         [

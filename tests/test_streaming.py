@@ -3,10 +3,11 @@ import os
 from pyspark.sql import functions as F
 
 from curbside import jobs, schemas
-from curbside.plans import ingest, marts, staging
+from curbside.plans import ingest, load, marts, staging
 from curbside.session import new_work_dir
 from curbside.sources import tables
 from curbside.streaming import ingest as stream_ingest
+from curbside.streaming.load import start_load_stream
 from tests.compare import rows_of_spark
 
 
@@ -48,3 +49,20 @@ def test_stream_restarted_from_checkpoint_equals_batch_ingest(spark, small_dir):
     assert rows_of_spark(counts.read()) == rows_of_spark(want)
     # the last landed pull is recorded with the commits
     assert lake.last_pull() == pulls[-1]
+
+
+def test_restarted_load_stream_takes_late_lower_ids(spark):
+    def rows(schema, *ids):
+        return spark.createDataFrame([{"service_request_id": i} for i in ids], "service_request_id long").select(
+            *(F.col(f.name) if f.name == "service_request_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
+        )
+
+    base = new_work_dir(spark, "base")
+    rows(schemas.WAREHOUSE_SCHEMA, 10).write.parquet(base)
+    root, checkpoint = new_work_dir(spark, "warehouse"), new_work_dir(spark, "load-checkpoint")
+    lake = ingest.RequestLake(spark, new_work_dir(spark, "lake"))
+    for key, ids in (("first", (5, 20)), ("second", (15, 20))):
+        lake.log.append(rows(schemas.LAKE_SCHEMA, *ids), key=key)
+        warehouse = load.Warehouse(spark, root, base_paths=[base])
+        start_load_stream(spark, lake, warehouse, checkpoint).awaitTermination()
+    assert sorted(r[0] for r in warehouse.read_appended().select("service_request_id").collect()) == [15, 20]
