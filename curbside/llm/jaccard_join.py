@@ -104,7 +104,7 @@ def _described(size: int, percent: int, frequent):
             a.append(np.bitwise_xor.reduce(mix(found + np.uint64(1))) if n else 0)
             b.append(np.add.reduce(mix(found ^ np.uint64(0x5555))) if n else 0)
             signatures.append(bitmap(found, 1 << signature_band(n, percent)).tobytes())
-            first.append(meet)
+            first.append(meet.copy())  # a view would keep the whole set in memory
             lengths.append(len(meet))
         values = pa.array(np.concatenate(first).view(np.int64))
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), values)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20  # texts hashed at once; a longer text is a chunk of its own
+CHUNK_BYTES = 1 << 18  # texts hashed at once; a longer text is a chunk of its own
 
 SPACES = b" \t\n\x0b\x0c\r"
 _BYTES = np.arange(256)
