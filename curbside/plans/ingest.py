@@ -36,6 +36,7 @@ from curbside.session import checkpoint_root
 
 MAX_BROADCAST_IDS = 5_000_000
 QUARANTINE_DIR = "_quarantine"
+NEWEST_PULL_DIR = "_newest_pull"
 
 
 class RequestLake:
@@ -46,14 +47,21 @@ class RequestLake:
         self.root = root.rstrip("/")
         self.log = TableLog(spark, self.root, partition_by=[schemas.LAKE_PARTITION])
         self.quarantine = TableLog(spark, f"{self.root}/{QUARANTINE_DIR}")
+        self.newest_pull = TableLog(spark, f"{self.root}/{NEWEST_PULL_DIR}")
 
     def read(self) -> DataFrame:
-        return self.log.read(schemas.LAKE_SCHEMA).select(*schemas.LAKE_COLUMNS)
+        return self._rows(self.log.live_files())
 
     def read_key(self, key: str) -> DataFrame:
-        return self.log.read_files(self.log.files_for_key(key), schema=schemas.LAKE_SCHEMA).select(
-            *schemas.LAKE_COLUMNS
-        )
+        """The rows that one commit landed."""
+        return self._rows(self.log.files_for_key(key))
+
+    def read_besides(self, pulls: list[int]) -> DataFrame:
+        """The lake without the last landed pull if that is among ``pulls``, which then replace it."""
+        return self._rows(self.log.live_files(self.log.reopened(pulls)))
+
+    def _rows(self, files: list[str]) -> DataFrame:
+        return self.log.read_files(files, schemas.LAKE_SCHEMA).select(*schemas.LAKE_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
         return self.quarantine.read(schemas.QUARANTINE_SCHEMA)
@@ -62,11 +70,13 @@ class RequestLake:
         return self.log.latest_meta("last_pull")
 
     def register(self, table_name: str) -> None:
+        self.log.hide_uncommitted()
         register_partitioned(
             self.spark, table_name, self.root, schemas.LAKE_SCHEMA, [schemas.LAKE_PARTITION]
         )
 
     def refresh(self, table_name: str) -> None:
+        self.log.hide_uncommitted()
         refresh_partitions(self.spark, table_name)
 
 
@@ -76,9 +86,9 @@ def to_lake_rows(enriched: DataFrame) -> DataFrame:
     ).select(*schemas.LAKE_COLUMNS)
 
 
-def exclude_landed(batch: DataFrame, lake: RequestLake, n_ids: int, min_id, max_id) -> DataFrame:
-    """Rows of ``batch`` whose id the lake does not hold yet."""
-    landed = lake.read().select("service_request_id")
+def exclude_landed(batch: DataFrame, landed: DataFrame, n_ids: int, min_id, max_id) -> DataFrame:
+    """Rows of ``batch`` whose id is not among the ``landed`` rows."""
+    landed = landed.select("service_request_id")
     if min_id is not None:
         landed = landed.where(F.col("service_request_id").between(min_id, max_id))
     ids = batch.select("service_request_id")
@@ -88,28 +98,33 @@ def exclude_landed(batch: DataFrame, lake: RequestLake, n_ids: int, min_id, max_
     return batch.join(landed, "service_request_id", "left_anti")
 
 
-def land_batch(
+def pull_ids(feed: DataFrame) -> list[int]:
+    """The pulls in a feed, in order (one value per pull); fails on rows that name no pull."""
+    found = [row["pull_id"] for row in feed.select("pull_id").distinct().collect()]
+    if None in found:
+        raise ValueError("the feed holds rows without a pull_id, which no landing would ever pick up")
+    return sorted(found)
+
+
+def land_pulls(
     spark: SparkSession,
     lake: RequestLake,
     raw: DataFrame,
+    pulls: list[int],
     enricher: Enricher,
     key: str,
-    last_pull,
     start: dt.datetime | None = None,
-    quarantine_after=None,
 ) -> int:
-    """Type, quarantine, de-duplicate, enrich and append one batch of raw rows under ``key``.
+    """Type, quarantine, de-duplicate and enrich whole pulls, and append them in one commit.
 
-    Returns the number of request ids the batch added (0 when the key was
-    already committed).
+    ``raw`` holds all rows of ``pulls`` known so far.  If the last landed pull
+    is among them, it is replaced.  Returns the number of valid ids (0 when the
+    key was already committed).
     """
     if lake.log.has_key(key):
         return 0
     checkpoint_root(spark)
-    bad = clean.quarantine_bad_records(raw)
-    if quarantine_after is not None:
-        bad = bad.where(F.col("pull_id") > F.lit(quarantine_after))
-    lake.quarantine.append(bad, key=key, meta={"last_pull": last_pull})
+    lake.quarantine.append_pulls(clean.quarantine_bad_records(raw), pulls, key)
     typed = clean.cast_request_types(raw)
     if start is not None:
         typed = typed.where(F.col("requested_datetime") >= wall_clock(start))
@@ -120,38 +135,11 @@ def land_batch(
         F.max("service_request_id").alias("hi"),
     ).first()
     n_ids = int(stats["n"])
-    new = exclude_landed(first, lake, n_ids, stats["lo"], stats["hi"]) if n_ids else first
-    rows = to_lake_rows(enricher.enrich(new))
-    files = lake.log.publish(lake.log.stage(rows))
-    lake.log.commit(key, files, meta={"last_pull": last_pull})
+    new = exclude_landed(first, lake.read_besides(pulls), n_ids, stats["lo"], stats["hi"]) if n_ids else first
+    lake.log.append_pulls(to_lake_rows(enricher.enrich(new)), pulls, key)
     return n_ids
 
 
-ROWS_PER_COMMIT = 5_000_000
-
-
-def pull_groups(pending: DataFrame, rows_per_commit: int = ROWS_PER_COMMIT) -> list[tuple[int, int]]:
-    """Consecutive ranges of whole pulls holding up to ``rows_per_commit`` rows each.
-
-    Reads one row per pending pull (pull id and row count), which is
-    metadata-sized; a single pull larger than the budget gets a range of its own.
-    """
-    sizes = pending.groupBy("pull_id").count().orderBy("pull_id").collect()
-    groups: list[tuple[int, int]] = []
-    start, rows = None, 0
-    for r in sizes:
-        if start is not None and rows + r["count"] > rows_per_commit:
-            groups.append((start, last))
-            start, rows = None, 0
-        if start is None:
-            start = r["pull_id"]
-        rows += r["count"]
-        last = r["pull_id"]
-    if start is not None:
-        groups.append((start, last))
-    return groups
-
-
 def ingest_pulls(
     spark: SparkSession,
     lake: RequestLake,
@@ -161,43 +149,28 @@ def ingest_pulls(
     upto_pull: int | None = None,
     start: dt.datetime | None = None,
     table_name: str | None = None,
-    rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> dict:
     """Land every pull after the lake's last landed pull (up to ``upto_pull``).
 
-    Progress is committed at pull boundaries: pending pulls are landed in
-    consecutive groups of whole pulls (a daily run is one group), each group
-    in one commit recording its last pull, so a stopped catch-up resumes after
-    the last committed group.  ``start`` keeps only requests made at or after
-    it (a backfill into an empty lake).  When ``table_name`` is given the lake
-    is registered as a catalog table and its partitions refreshed.
+    The pending pulls (one, in a daily run) are computed together and committed
+    together, whatever their size; a stopped run resumes after the last committed
+    pull.  To catch up in steps, call it with rising ``upto_pull``.  ``start`` keeps only requests made at or after it (a backfill into
+    an empty lake).  When ``table_name`` is given the lake is registered as a
+    catalog table and its partitions refreshed.
     """
     last = lake.last_pull()
-    pending = feed
+    pending, pull = feed, F.col("pull_id")
     if last is not None:
-        pending = pending.where(F.col("pull_id") > F.lit(last))
+        pending = pending.where(pull.isNull() | (pull > F.lit(last)))
     if upto_pull is not None:
-        pending = pending.where(F.col("pull_id") <= F.lit(upto_pull))
-    groups = pull_groups(pending, rows_per_commit)
-    if not groups:
+        pending = pending.where(pull.isNull() | (pull <= F.lit(upto_pull)))
+    pulls = pull_ids(pending)
+    if not pulls:
         return {"batch_ids": 0, "first_pull": None, "last_pull": last}
-    enricher = Enricher(gazetteer, layer)
-    added = 0
-    for lo, hi in groups:
-        batch = pending.where(F.col("pull_id").between(lo, hi))
-        added += land_batch(
-            spark,
-            lake,
-            batch,
-            enricher,
-            key=f"pulls-{lo}-{hi}",
-            last_pull=hi,
-            start=start,
-            quarantine_after=lake.quarantine.latest_meta("last_pull"),
-        )
+    added = land_pulls(spark, lake, pending, pulls, Enricher(gazetteer, layer), key=f"pulls-{pulls[0]}-{pulls[-1]}", start=start)
     if table_name:
         lake.register(table_name)
-    return {"batch_ids": added, "first_pull": groups[0][0], "last_pull": groups[-1][1]}
+    return {"batch_ids": added, "first_pull": pulls[0], "last_pull": pulls[-1]}
 
 
 def cursor_max_time(lake_rows: DataFrame) -> DataFrame:

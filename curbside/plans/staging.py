@@ -41,10 +41,10 @@ STAGED_COLUMNS = [
 ]
 
 
-def stage_requests(warehouse: DataFrame) -> DataFrame:
+def with_staging_columns(requests: DataFrame) -> DataFrame:
     """Add request date, weekday name, week end, month end and the two categories."""
     day = cal.request_date(F.col("requested_datetime"))
-    staged = warehouse.withColumns(
+    return requests.withColumns(
         {
             "requested_date": day,
             "day_of_week": cal.day_name(day),
@@ -54,7 +54,11 @@ def stage_requests(warehouse: DataFrame) -> DataFrame:
             "agency_categories": cat.agency_category(F.col("agency_responsible")),
         }
     )
-    return staged.select(*STAGED_COLUMNS)
+
+
+def stage_requests(warehouse: DataFrame) -> DataFrame:
+    """The staging view: warehouse columns with dates and categories."""
+    return with_staging_columns(warehouse).select(*STAGED_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the staging view over a `loaded_requests` view:

@@ -9,7 +9,8 @@ A commit file is created by rename, which fails if another writer got there
 first.  Readers take the file set the commits name, so a batch that stopped
 part way is never read, and a repeated batch is recognised by its key and
 skipped.  Replacing a table is a commit naming a new file set; old files are
-left in place (nothing is deleted).
+left in place (nothing is deleted).  A commit may also drop single files,
+which is how a pull that grew after its landing is replaced.
 
 Partition folders stay in ``column=value`` form, so the same folder can also
 be registered as a partitioned catalog table.
@@ -23,6 +24,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.sources import fs
@@ -33,6 +35,7 @@ _ABSOLUTE = re.compile(r"^([a-zA-Z][a-zA-Z0-9+.-]*:|/)")
 COMMITS = "_commits"
 MAX_RECORDS_PER_FILE = 2_000_000
 STAGING = "_staging"
+SLOT = "landed_slot"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -67,16 +70,19 @@ class TableLog:
                 return meta[name]
         return default
 
-    def live_files(self) -> list[str]:
+    def live_files(self, without: list[str] = ()) -> list[str]:
+        """Files that make up the table, except some."""
         files: list[str] = []
+        gone = set(without)
         for entry in self.entries():
+            gone.update(entry.get("dropped", []))
             if entry.get("replace"):
                 files = []
             dropped = tuple(f"{p}/" for p in entry.get("replace_partitions", []))
             if dropped:
                 files = [f for f in files if not f.startswith(dropped)]
             files.extend(entry.get("files", []))
-        return self.absolute(files)
+        return self.absolute([f for f in files if f not in gone])
 
     def absolute(self, files: list[str]) -> list[str]:
         return [f if _ABSOLUTE.match(f) else f"{self.root}/{f}" for f in files]
@@ -101,23 +107,29 @@ class TableLog:
         return self.read_files(self.live_files(), schema)
 
     # -- writing ---------------------------------------------------------
-    def stage(self, df: DataFrame) -> str:
+    def stage(self, df: DataFrame, apart: list[str] = ()) -> str:
         """Write a batch with Spark into a hidden staging folder; returns the folder.
 
         Rows are rebalanced by the partition columns first: adaptive execution
         merges a small batch into a few files and splits a hot partition value
         over several tasks, and no file exceeds ``MAX_RECORDS_PER_FILE`` rows.
+        No file mixes values of the columns ``apart``.
         """
+        folders = [*apart, *self.partition_by]
         staging = f"{self.root}/{STAGING}/{uuid.uuid4().hex}"
-        balanced = df.hint("rebalance", *self.partition_by) if self.partition_by else df.hint("rebalance")
+        balanced = df.hint("rebalance", *folders) if folders else df.hint("rebalance")
         writer = balanced.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+        if folders:
+            writer = writer.partitionBy(*folders)
         writer.parquet(staging)
         return staging
 
     def publish(self, staging: str) -> list[str]:
         """Move the staged data files into the table folder; returns their relative paths."""
+        return [path for _, path in self._moved(staging)]
+
+    def _moved(self, staging: str) -> list[tuple[str | None, str]]:
+        """(slot, relative path) of each staged file after its move; slots have no folder in the table."""
         tag = staging.rstrip("/").rsplit("/", 1)[-1][:16]
         qualified_staging = fs.qualify(self.spark, staging)
         moved = []
@@ -126,11 +138,16 @@ class TableLog:
             if name.startswith((".", "_")) or not name.endswith(".parquet"):
                 continue
             relative = path[len(qualified_staging) + 1:]
+            slot = None
+            if relative.startswith(f"{SLOT}="):
+                slot, _, relative = relative[len(SLOT) + 1:].partition("/")
             folder, _, file_name = relative.rpartition("/")
+            if slot is not None:
+                file_name = f"{slot}-{file_name}"
             target_rel = f"{folder}/{tag}-{file_name}" if folder else f"{tag}-{file_name}"
             if not fs.rename(self.spark, path, f"{self.root}/{target_rel}"):
                 raise RuntimeError(f"cannot publish {path}: target exists")
-            moved.append(target_rel)
+            moved.append((slot, target_rel))
         return moved
 
     def commit(
@@ -140,6 +157,7 @@ class TableLog:
         replace: bool = False,
         meta: dict | None = None,
         replace_partitions: list[str] | None = None,
+        dropped: list[str] | None = None,
     ) -> int:
         existing = self.entries()
         seq = (existing[-1]["seq"] + 1) if existing else 0
@@ -148,6 +166,7 @@ class TableLog:
             "key": key,
             "replace": replace,
             "replace_partitions": list(replace_partitions or []),
+            "dropped": list(dropped or []),
             "files": files,
             "meta": meta or {},
             "committed_at": time.time(),
@@ -160,6 +179,37 @@ class TableLog:
             raise ConcurrentCommitError(f"commit {seq} of {self.root} already exists")
         return seq
 
+    def append_pulls(self, df: DataFrame, pulls: list[int], key: str) -> None:
+        """Append a batch of whole pulls once, in one commit.
+
+        The newest pull may still grow, so its files are kept apart: a later
+        batch that holds this pull again replaces them.
+        """
+        if self.has_key(key):
+            return
+        moved = self._moved(self.stage(df.withColumn(SLOT, F.col("pull_id") == pulls[-1]), [SLOT]))
+        newest = [path for slot, path in moved if slot == "true"]
+        meta = {"last_pull": pulls[-1], "last_pull_files": newest}
+        self.commit(key, [path for _, path in moved], meta=meta, dropped=self.reopened(pulls))
+
+    def reopened(self, pulls: list[int]) -> list[str]:
+        """Files of the last landed pull if it is among ``pulls``."""
+        return self.latest_meta("last_pull_files", []) if self.latest_meta("last_pull") in pulls else []
+
+    def hide_uncommitted(self) -> None:
+        """Give data files that the log does not name a hidden name, so that folder scans skip them too.
+
+        They come from writes that stopped before their commit, or were replaced.
+        Call it only while no other writer lands a batch.
+        """
+        live = {fs.qualify(self.spark, f) for f in self.live_files()}
+        root = fs.qualify(self.spark, self.root)
+        for path in fs.list_files_recursive(self.spark, self.root):
+            hidden = any(part.startswith(("_", ".")) for part in path[len(root) + 1:].split("/"))
+            if path not in live and not hidden and path.endswith(".parquet"):
+                folder, _, name = path.rpartition("/")
+                fs.rename(self.spark, path, f"{folder}/_{name}")
+
     def append(self, df: DataFrame, key: str, meta: dict | None = None) -> list[str]:
         """Append a batch once: a key already committed is skipped (returns [])."""
         if self.has_key(key):

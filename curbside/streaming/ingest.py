@@ -3,18 +3,18 @@
 Raw feed files are read as a file stream (files arrive in pull order).  Each
 micro-batch is landed with the same code as the batch ingest: typed, bad
 rows quarantined, de-duplicated to the earliest pull's version, anti-joined
-against the lake, enriched and appended in one commit keyed by the
-micro-batch id.  A micro-batch replayed after a restart finds its key
-committed and lands nothing twice; the stream's own checkpoint records which
-files were consumed.  Readers of the lake see only committed batches while
-the stream runs.
+against the lake, enriched and appended in one commit.  A micro-batch may end
+inside a pull, so the raw rows of its newest pull are kept beside the lake; the
+next one lands that pull again from all of its rows, which replaces the first
+part.  A micro-batch replayed after a restart finds its key committed and lands
+nothing twice; the stream's own checkpoint records which files were consumed.
+Readers of the lake see only committed batches while the stream runs.
 
 Optionally the query also keeps the daily distinct-request counts current.
-Because the lake is insert-only by request id, the ids a micro-batch lands
-were never counted before, so the batch's per-group distinct counts are
-exact increments.  They are appended as count deltas under the same key, and
-the mart is their per-group sum, which updates earlier days when late rows
-arrive without any watermark.
+Because the lake holds each request id in one pull, the per-group distinct
+counts of the pulls add up exactly.  They are kept per batch, those of its
+newest pull apart to be replaced with it, and the mart is their per-group sum, which updates earlier days
+when late rows arrive without any watermark.
 """
 
 from __future__ import annotations
@@ -27,12 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside import schemas
 from curbside.plans import marts, staging
 from curbside.plans.enrich import Enricher
-from curbside.plans.ingest import LAKE_SQL, RequestLake, land_batch
+from curbside.plans.ingest import LAKE_SQL, RequestLake, land_pulls, pull_ids
 from curbside.sources.table_log import TableLog
 
 COUNTS_KEYS = marts.DAILY_TOTAL_KEYS
 COUNTS_SCHEMA = T.StructType(
     [
+        T.StructField("pull_id", T.LongType()),
         T.StructField("requested_date", T.DateType()),
         T.StructField("service_categories", T.StringType()),
         T.StructField("agency_categories", T.StringType()),
@@ -53,19 +54,17 @@ def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int =
 
 
 class DailyCounts:
-    """Daily distinct-request counts kept as per-batch deltas; the mart is their sum."""
+    """Daily distinct-request counts kept per landed batch; the mart is their sum."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.log = TableLog(spark, root)
 
-    def add_batch(self, lake_rows: DataFrame, key: str) -> None:
-        staged = staging.stage_requests(lake_rows.select(*schemas.WAREHOUSE_COLUMNS))
-        delta = marts.count_requests(staged, COUNTS_KEYS)
-        self.log.append(delta, key=key)
+    def count_pulls(self, lake: RequestLake, pulls: list[int], key: str) -> None:
+        rows = staging.with_staging_columns(lake.read_key(key))
+        self.log.append_pulls(marts.count_requests(rows, ["pull_id", *COUNTS_KEYS]), pulls, key)
 
     def read(self) -> DataFrame:
-        deltas = self.log.read(COUNTS_SCHEMA)
-        return deltas.groupBy(*COUNTS_KEYS).agg(F.sum(marts.MEASURE).cast("bigint").alias(marts.MEASURE))
+        return self.log.read(COUNTS_SCHEMA).groupBy(*COUNTS_KEYS).agg(F.sum(marts.MEASURE).cast("bigint").alias(marts.MEASURE))
 
 
 def start_ingest_stream(
@@ -84,12 +83,16 @@ def start_ingest_stream(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         key = f"stream-{batch_id}"
-        top = batch.agg(F.max("pull_id").alias("p")).first()["p"]
-        if top is None:
+        pulls = pull_ids(batch)
+        if not pulls:
             return
-        land_batch(spark, lake, batch, enricher, key=key, last_pull=int(top))
+        kept = lake.newest_pull
+        known = [e for e in kept.entries() if e["meta"]["pull"] in pulls and e["key"] != key]
+        earlier = kept.read_files(kept.absolute([f for e in known for f in e["files"]]), schemas.FEED_SCHEMA)
+        kept.append(batch.where(F.col("pull_id") == pulls[-1]), key=key, meta={"pull": pulls[-1]})
+        land_pulls(spark, lake, batch.unionByName(earlier), pulls, enricher, key=key)
         if counts is not None:
-            counts.add_batch(lake.read_key(key), key=key)
+            counts.count_pulls(lake, pulls, key)
 
     writer = feed_stream(spark, feed_dir, max_files_per_trigger).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint_dir

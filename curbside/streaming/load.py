@@ -56,7 +56,7 @@ def start_load_stream(
     lake: RequestLake,
     warehouse: Warehouse,
     checkpoint_dir: str,
-    max_commits_per_trigger: int = 10,
+    max_commits_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the load stream over the lake's commits (from the first one), or go on from its checkpoint."""

@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,17 +96,11 @@ def test_split_runs_and_reruns_equal_one_run(spark, small_dir):
     assert quarantined == clean.quarantine_bad_records(feed).count()
 
 
-def test_catch_up_commits_at_pull_boundaries(spark, small_dir):
+def test_feed_rows_without_a_pull_are_refused(spark, small_dir):
     feed, gaz, layer = _inputs(spark, small_dir)
-    grouped = ingest.RequestLake(spark, new_work_dir(spark, "lake-grouped"))
-    ingest.ingest_pulls(spark, grouped, feed, gaz, layer, rows_per_commit=400)
-    keys = [e["key"] for e in grouped.log.entries()]
-    assert len(keys) >= 3
-    bounds = [tuple(int(x) for x in k.split("-")[1:]) for k in keys]
-    assert all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
-    whole = ingest.RequestLake(spark, new_work_dir(spark, "lake-one"))
-    ingest.ingest_pulls(spark, whole, feed, gaz, layer)
-    assert rows_of_spark(grouped.read()) == rows_of_spark(whole.read())
+    lake = ingest.RequestLake(spark, new_work_dir(spark, "lake-unstamped"))
+    with pytest.raises(ValueError, match="pull_id"):
+        ingest.ingest_pulls(spark, lake, feed.withColumn("pull_id", F.lit(None).cast("long")), gaz, layer)
 
 
 def test_resume_ignores_uncommitted_partial_files(spark, small_dir):
@@ -119,7 +115,9 @@ def test_resume_ignores_uncommitted_partial_files(spark, small_dir):
         jobs.enrich.enrich_requests(clean.cast_request_types(nxt), gaz, layer)
     )
     lake.log.publish(lake.log.stage(partial))
-    ingest.ingest_pulls(spark, lake, feed, gaz, layer)
+    name = f"stopped_lake_{uuid.uuid4().hex[:8]}"
+    ingest.ingest_pulls(spark, lake, feed, gaz, layer, table_name=name)
+    assert spark.table(name).count() == lake.read().count()
     whole = ingest.RequestLake(spark, new_work_dir(spark, "lake-whole"))
     ingest.ingest_pulls(spark, whole, feed, gaz, layer)
     assert rows_of_spark(lake.read()) == rows_of_spark(whole.read())

@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from curbside import jobs, schemas
@@ -51,6 +52,31 @@ def test_stream_restarted_from_checkpoint_equals_batch_ingest(spark, small_dir):
     assert lake.last_pull() == pulls[-1]
 
 
+def test_pulls_split_over_micro_batches_equal_batch_ingest(spark, odd_dir):
+    feed = tables.request_feed(spark, odd_dir)
+    several = feed.groupBy("pull_id", "service_request_id").count().where("count > 1")
+    pulls = sorted(r.pull_id for r in several.select("pull_id").distinct().orderBy("pull_id").limit(3).collect())
+    feed = feed.where(F.col("pull_id").isin(pulls)).checkpoint(eager=True)
+    gazetteer, layer = tables.address_book(spark, odd_dir), jobs.tract_layer(spark, odd_dir)
+    whole = ingest.RequestLake(spark, new_work_dir(spark, "whole-lake"))
+    ingest.ingest_pulls(spark, whole, feed, gazetteer, layer)
+    # each file ends inside a pull, and the older versions of a request arrive first
+    folder = new_work_dir(spark, "split-feed")
+    newest = F.col("updated_datetime") == F.max("updated_datetime").over(Window.partitionBy("pull_id", "service_request_id"))
+    halves = feed.withColumn("half", F.coalesce(newest, F.lit(False)).cast("int")).checkpoint(eager=True)
+    lake = ingest.RequestLake(spark, new_work_dir(spark, "split-lake"))
+    counts = stream_ingest.DailyCounts(spark, new_work_dir(spark, "split-counts"))
+    checkpoint = new_work_dir(spark, "split-checkpoint")
+    for ended, begun in zip([None, *pulls], [*pulls, None]):
+        part = halves.where(((F.col("pull_id") == F.lit(ended)) & (F.col("half") == 1)) | ((F.col("pull_id") == F.lit(begun)) & (F.col("half") == 0)))
+        part.drop("half").coalesce(1).write.mode("append").parquet(folder)
+        stream_ingest.start_ingest_stream(spark, folder, lake, gazetteer, layer, checkpoint, counts=counts).awaitTermination()
+    assert rows_of_spark(lake.read()) == rows_of_spark(whole.read())
+    assert lake.read_quarantine().count() == whole.read_quarantine().count()
+    want = marts.mart_daily_total(staging.stage_requests(whole.read().select(*schemas.WAREHOUSE_COLUMNS)))
+    assert rows_of_spark(counts.read()) == rows_of_spark(want)
+
+
 def test_restarted_load_stream_takes_late_lower_ids(spark):
     def rows(schema, *ids):
         return spark.createDataFrame([{"service_request_id": i} for i in ids], "service_request_id long").select(
