@@ -31,8 +31,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from curbside import schemas
 
 PAGE_SIZE = 40_000
-# Stable page order: pull, request id as text (NULL last), fetch time.
-DEFAULT_ORDER = "pull_id, service_request_id, fetched_at"
+DEFAULT_ORDER = "service_request_id"  # pages stay stable while they are read
 _TS = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d+))?\Z")
 
 
@@ -167,6 +166,9 @@ class PagedApiReader(DataSourceReader):
         self.since = parse_wall_clock(since) if since else None
         if since and self.since is None:
             raise ValueError(f"since must be yyyy-MM-ddTHH:mm:ss, got {since!r}")
+        self.stamp = {}
+        if "pullid" in self.options:
+            self.stamp = {"pull_id": int(self.options["pullid"]), "fetched_at": self.options["fetchedat"]}
 
     def partitions(self):
         n = make_transport(self.options).page_count(self.since)
@@ -181,6 +183,8 @@ class PagedApiReader(DataSourceReader):
         transport = make_transport(self.options)
         fields = [(f.name, _CONVERTERS.get(type(f.dataType).__name__, _to_text)) for f in self.schema.fields]
         for record in transport.fetch(partition.value, self.since):
+            if self.stamp:
+                record = {**record, **self.stamp, "page_no": partition.value}
             yield tuple(conv(record.get(name)) for name, conv in fields)
 
 
@@ -204,8 +208,13 @@ def read_paged_api(
     url: str | None = None,
     since: str | None = None,
     max_pages: int | None = None,
+    pull_id: int | None = None,
 ) -> DataFrame:
-    """Read request records from saved pages (``path``) or a live endpoint (``url``)."""
+    """Read request records from saved pages (``path``) or a live endpoint (``url``).
+
+    Records straight from the API name no pull.  With ``pull_id`` they are stamped
+    with it, their page and the time of this call, as landing them needs.
+    """
     spark.dataSource.register(PagedApiSource)
     reader = spark.read.format("paged_api")
     if url is not None:
@@ -216,4 +225,7 @@ def read_paged_api(
         reader = reader.option("since", since)
     if max_pages is not None:
         reader = reader.option("maxPages", str(max_pages))
+    if pull_id is not None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        reader = reader.option("pullId", str(pull_id)).option("fetchedAt", now.isoformat(timespec="microseconds"))
     return reader.load()

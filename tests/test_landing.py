@@ -8,7 +8,7 @@ from curbside.functions.calendar import wall_clock
 from curbside.operators import clean, dedup
 from curbside.plans import ingest, load
 from curbside.session import new_work_dir
-from curbside.sources import tables
+from curbside.sources import paged_api, tables
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck
 
@@ -103,6 +103,18 @@ def test_feed_rows_without_a_pull_are_refused(spark, small_dir):
         ingest.ingest_pulls(spark, lake, feed.withColumn("pull_id", F.lit(None).cast("long")), gaz, layer)
 
 
+def test_api_records_land_as_a_stamped_pull(spark, small_dir):
+    feed, gaz, layer = _inputs(spark, small_dir)
+    folder = new_work_dir(spark, "api-pages")
+    feed.limit(50).drop("pull_id", "page_no", "fetched_at").coalesce(1).write.json(f"{folder}/page=0")
+    pulled = paged_api.read_paged_api(spark, path=folder, pull_id=7).checkpoint(eager=True)
+    assert pulled.where("pull_id = 7 and page_no = 0 and fetched_at is not null").count() == 50
+    lake = ingest.RequestLake(spark, new_work_dir(spark, "api-lake"))
+    landed = ingest.ingest_pulls(spark, lake, pulled, gaz, layer)
+    assert landed["last_pull"] == 7
+    assert lake.read().select("service_request_id").distinct().count() == landed["batch_ids"] > 0
+
+
 def test_resume_ignores_uncommitted_partial_files(spark, small_dir):
     feed, gaz, layer = _inputs(spark, small_dir)
     pulls = sorted(r.pull_id for r in feed.select("pull_id").distinct().collect())
