@@ -60,35 +60,47 @@ def protected(text: Column) -> Column:
     )
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
 def _near(text: Column, span: Column) -> Column:
     """Lower-cased whole words within WINDOW characters of a span."""
-    start = F.greatest(span["start"] - WINDOW, F.lit(0))
-    before = F.regexp_replace(F.substring(text, start + 1, span["start"] - start), r"^[\p{L}\p{N}]+", "")
-    after = F.regexp_replace(F.substring(text, span["end"] + 1, F.lit(WINDOW)), r"[\p{L}\p{N}]+$", "")
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.concat(before, F.lit(" "), after)), F.lit(WORD), F.lit(0)))
+    # One more character than the window, where there is one, tells whether a word goes on beyond the edge.
+    start = F.greatest(span["start"] - WINDOW - 1, F.lit(0))
+    before = F.substring(text, start + 1, span["start"] - start)
+    before = F.when(span["start"] > WINDOW, F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")).otherwise(before)
+    after = F.substring(text, span["end"] + 1, F.lit(WINDOW + 1))
+    after = F.when(F.length(after) > WINDOW, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
+    return _words(F.concat(before, F.lit(" "), after))
 
 
 def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(text_key, removed, general): the disclosing terms of each text that holds a protected entity."""
+    """(text_key, removed, general): the disclosing terms of the entities that a text holds, wherever they stand."""
     body = F.col(text)
-    rows = docs.where(body.isNotNull()).select(body.alias("text"), F.explode(protected(body)).alias("s"))
+    docs = docs.where(body.isNotNull())
+    rows = docs.select(body.alias("text"), F.explode(protected(body)).alias("s"))
     near = rows.select(
-        F.sha2("text", 256).alias("text_key"), F.col("s.value").alias("entity"), F.explode(_near(F.col("text"), F.col("s"))).alias("term")
+        F.sha2("text", 256).alias("text_key"), F.col("s.value").alias("entity"),
+        F.explode_outer(_near(F.col("text"), F.col("s"))).alias("term"),
     )
     near = written(near.distinct(), "terms-near-entities")
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("n_et")).where(F.col("n_et") >= MIN_TEXTS)
-    entities = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("n_e"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(body), F.lit(WORD), F.lit(0)))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
+    pairs = near.where("term is not null").groupBy("entity", "term").agg(F.count("*").alias("n_et")).where(F.col("n_et") >= MIN_TEXTS)
+    holders = near.select("entity", "text_key").distinct()
+    entities = holders.groupBy("entity").agg(F.count("*").alias("n_e"))
+    terms = docs.select(F.explode(_words(body)).alias("term"))
+    terms = terms.groupBy("term").agg(F.count("*").alias("n_t"))
     total = docs.count()
     bits = F.log(total * F.col("n_et") / (F.col("n_e") * F.greatest("n_t", "n_et"))) / F.log(F.lit(total) / F.col("n_e"))
     found = pairs.join(entities, "entity").where(F.col("n_e") < total).join(terms, "term").withColumn("disclosure", bits)
-    found = found.where(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure")
-    worst = near.join(found, ["entity", "term"]).groupBy("text_key", "term").agg(F.max("disclosure").alias("d"))
-    return worst.groupBy("text_key").agg(
-        F.collect_set(F.when(F.col("d") >= REMOVE, F.col("term"))).alias("removed"),
-        F.collect_set(F.when(F.col("d") < REMOVE, F.col("term"))).alias("general"),
+    found = found.where(F.col("disclosure") >= GENERALISE).groupBy("entity").agg(
+        F.collect_list(F.when(F.col("disclosure") >= REMOVE, F.col("term"))).alias("removed"),
+        F.collect_list(F.when(F.col("disclosure") < REMOVE, F.col("term"))).alias("general"),
+    )
+    held = holders.join(written(found, "terms-by-entity"), "entity").groupBy("text_key").agg(
+        *(F.array_distinct(F.flatten(F.collect_list(kind))).alias(kind) for kind in ("removed", "general"))
     )
+    return held.select("text_key", "removed", F.array_except("general", "removed").alias("general"))
 
 
 def _of_terms(text: Column, terms: Column, kind: str) -> Column:
@@ -105,7 +117,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     marked = docs.withColumn(into, protected(body))
     held = marked.where(F.size(into) > 0).withColumn("__text_key", F.sha2(F.col(text), 256))
     held = held.join(terms, F.col("__text_key") == F.col("__key"), "left")
-    extra = F.concat(_of_terms(body, F.col("__removed"), "removed"), _of_terms(body, F.col("__general"), "general"))
+    present = [F.array_intersect(F.col(terms), _words(body)) for terms in ("__removed", "__general")]
+    extra = F.concat(_of_terms(body, present[0], "removed"), _of_terms(body, present[1], "general"))
     held = held.withColumn(into, F.concat(F.col(into), spans.outside(extra, F.col(into)))).select(marked.columns)
     return marked.where(F.size(into) == 0).unionAll(held)
 
