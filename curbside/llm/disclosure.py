@@ -88,9 +88,9 @@ def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     pairs = near.where("term is not null").groupBy("entity", "term").agg(F.count("*").alias("n_et")).where(F.col("n_et") >= MIN_TEXTS)
     holders = near.select("entity", "text_key").distinct()
     entities = holders.groupBy("entity").agg(F.count("*").alias("n_e"))
-    terms = docs.select(F.explode(_words(body)).alias("term"))
+    terms = docs.select(body.alias("text")).distinct().select(F.explode(_words(F.col("text"))).alias("term"))
     terms = terms.groupBy("term").agg(F.count("*").alias("n_t"))
-    total = docs.count()
+    total = docs.select(F.sha2(body, 256)).distinct().count()
     bits = F.log(total * F.col("n_et") / (F.col("n_e") * F.greatest("n_t", "n_et"))) / F.log(F.lit(total) / F.col("n_e"))
     found = pairs.join(entities, "entity").where(F.col("n_e") < total).join(terms, "term").withColumn("disclosure", bits)
     found = found.where(F.col("disclosure") >= GENERALISE).groupBy("entity").agg(
