@@ -12,7 +12,7 @@ Layout:
     functions/  column expressions (validation, calendar, categories, GeoJSON)
     operators/  DataFrame -> DataFrame building blocks (cleaning, geocoding,
                 spatial join, de-duplication, aggregation, windows)
-    sources/    readers and writers (tables, lake commit log, CSV, JDBC,
+    sources/    readers and writers (tables, landings, CSV, JDBC,
                 paged API data source, catalog registration)
     plans/      composed jobs (enrichment, staging, marts, dashboard panels,
                 ingest and warehouse load, forecasting)

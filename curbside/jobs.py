@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from curbside import schemas
 from curbside.functions.calendar import wall_clock
 from curbside.operators import clean, geocode, spatial
-from curbside.plans import boundaries, dashboard, enrich, forecast, ingest, load, marts, staging
+from curbside.plans import boundaries, dashboard, enrich, forecast, ingest, load, marts, reports, staging
 from curbside.sources import csv_files, jdbc, tables
-from curbside.session import new_work_dir
+from curbside.sources.landings import LandedTable
+from curbside.session import checkpoint_root, new_work_dir
 
 
 # -- typing -----------------------------------------------------------------
@@ -31,11 +32,9 @@ def cast_request_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows failing typing, with the first failing check, written to a quarantine table."""
-    from curbside.sources.table_log import TableLog
-
-    table = TableLog(spark, new_work_dir(spark, "quarantine"))
-    table.append(clean.quarantine_bad_records(tables.request_feed(spark, tables_dir)), key="feed")
-    return table.read(schemas.QUARANTINE_SCHEMA)
+    table = LandedTable(spark, new_work_dir(spark, "quarantine"), schemas.QUARANTINE_SCHEMA)
+    table.land(clean.quarantine_bad_records(tables.request_feed(spark, tables_dir)), "feed")
+    return table.read()
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +187,32 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dimension_values(_mart_by_geo(spark, tables_dir))
 
 
+# -- service reports ----------------------------------------------------------
+def response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and third-quartile hours to close per month, neighborhood and service category."""
+    return reports.response_times(tables.loaded_requests(spark, tables_dir))
+
+
+def open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests opened, closed and still open per day and neighborhood."""
+    checkpoint_root(spark)
+    return reports.open_backlog(tables.loaded_requests(spark, tables_dir))
+
+
+def volume_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily requests per neighborhood against the same weekday in earlier weeks; surges go to a notice table."""
+    checkpoint_root(spark)
+    levels = reports.volume_levels(_mart_by_geo(spark, tables_dir)).checkpoint(eager=True)
+    notices = LandedTable(spark, new_work_dir(spark, "surge-notices"), levels.schema)
+    notices.land(levels.where(F.col("score") >= reports.SURGE_SCORE), "surges")
+    return levels
+
+
+def reconcile_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that the warehouse lacks, holds outdated, or that the feed doesn't know."""
+    return reports.reconcile(typed_feed(spark, tables_dir), tables.loaded_requests(spark, tables_dir))
+
+
 # -- landing: lake, warehouse, current state ----------------------------------
 def _landing_inputs(spark: SparkSession, tables_dir: str):
     return (
@@ -268,14 +293,14 @@ def register_lake_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     middle = feed.agg(F.percentile_approx("pull_id", 0.5).alias("m")).first()["m"]
     name = f"requests_lake_{uuid.uuid4().hex[:8]}"
     ingest.ingest_pulls(spark, lake, feed, gazetteer, layer, upto_pull=middle)
-    lake.register(name)
+    lake.publish(name)
     ingest.ingest_pulls(spark, lake, feed, gazetteer, layer)
-    lake.refresh(name)
+    lake.publish(name)
     return spark.table(name).groupBy("request_month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the lake into a copy of the warehouse with a stream over new lake commits.
+    """Load the lake into a copy of the warehouse with a stream over new lake landings.
 
     Returns the rows the stream appended.
     """
@@ -323,10 +348,10 @@ def forecast_daily_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast and flat-baseline errors on the last 28 days, appended to a history table and read back."""
-    from curbside.sources.table_log import TableLog
-
+    """Forecast and flat-baseline errors on the last 28 days, added to a history table; returns this run's."""
     errors = forecast.holdout_error(_mart_total(spark, tables_dir))
-    history = TableLog(spark, new_work_dir(spark, "forecast-errors"))
-    history.append(errors, key=uuid.uuid4().hex)
-    return history.read(errors.schema)
+    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    dated = errors.withColumn("run_at", wall_clock(run_at))
+    history = LandedTable(spark, f"{checkpoint_root(spark)}/curbside/forecast-error-history", dated.schema)
+    history.land(dated, run_at.isoformat())
+    return history.read().where(F.col("run_at") == wall_clock(run_at)).drop("run_at")

@@ -56,9 +56,9 @@ def trend_series(mart_by_geo: DataFrame, slice_col: str = NEIGHBORHOOD, category
     """Daily totals per slice value with a trailing n-row moving average."""
     if slice_col not in SLICES:
         raise ValueError(f"slice must be one of {SLICES}")
-    kept = filter_category(mart_by_geo, category).where(F.col(slice_col).isNotNull())
-    daily = kept.groupBy("requested_date", slice_col).agg(
-        F.sum("daily_requests").cast("bigint").alias("agg_value")
+    kept = filter_category(mart_by_geo, category)
+    daily = agg.aggregate(kept, ["requested_date", slice_col], "sum", "daily_requests").withColumn(
+        "agg_value", F.col("agg_value").cast("bigint")
     )
     return moving_average(daily, slice_col, "requested_date", "agg_value", n).select(
         "requested_date", slice_col, "agg_value", "agg_value_ma"
@@ -188,13 +188,13 @@ def _trend_sql(mart_filter: str, n: int = 7) -> str:
 WITH mart AS ({MART_DAILY_BY_GEO_SQL}),
 daily AS (
     SELECT requested_date, neighborhoods_analysis_boundaries, CAST(SUM(daily_requests) AS BIGINT) AS agg_value
-    FROM mart WHERE neighborhoods_analysis_boundaries IS NOT NULL AND {mart_filter}
+    FROM mart WHERE requested_date IS NOT NULL AND neighborhoods_analysis_boundaries IS NOT NULL AND {mart_filter}
     GROUP BY requested_date, neighborhoods_analysis_boundaries
 )
 SELECT requested_date, neighborhoods_analysis_boundaries, agg_value,
     CASE WHEN COUNT(*) OVER w = {n} THEN AVG(agg_value) OVER w END AS agg_value_ma
 FROM daily
-WINDOW w AS (PARTITION BY neighborhoods_analysis_boundaries ORDER BY requested_date NULLS FIRST
+WINDOW w AS (PARTITION BY neighborhoods_analysis_boundaries ORDER BY requested_date
              ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
 """
 

@@ -1,12 +1,12 @@
 """Landing the feed's daily pulls into the insert-only request lake.
 
-The lake is a Parquet table partitioned by request month and kept by a
-commit log (``sources.table_log``).  Each run takes the pulls after the last
-committed one, types them (bad rows go to a quarantine table), keeps per
-request id the version from its lowest pull, drops ids the lake already
-holds, enriches the rest and appends them in one commit that also records
-the last landed pull.  A run that stops before its commit leaves nothing
-visible to lake readers; rerunning it lands the same rows once.
+The lake is a Parquet table that grows by landings (``sources.landings``),
+partitioned by request month.  Each run takes the pulls after the last landed
+one, types them (bad rows go to a quarantine table), keeps per request id the
+version from its lowest pull, drops ids the lake already holds, enriches the
+rest and lands them together with the number of the last pull.  A run that
+stops before that leaves nothing visible to lake readers; rerunning it lands the
+same rows once.
 
 Keeping the lake insert-only by id makes one run over all pulls, one run per
 pull, and reruns produce the same lake.
@@ -30,8 +30,8 @@ from curbside.functions.calendar import cursor_text, month_start, wall_clock
 from curbside.operators import clean, dedup
 from curbside.operators.clean import TYPED_FEED_SQL
 from curbside.plans.enrich import Enricher, enrich_sql
-from curbside.sources.catalog import refresh_partitions, register_partitioned
-from curbside.sources.table_log import TableLog
+from curbside.sources.catalog import publish
+from curbside.sources.landings import LandedTable
 from curbside.session import checkpoint_root
 
 MAX_BROADCAST_IDS = 5_000_000
@@ -40,44 +40,38 @@ NEWEST_PULL_DIR = "_newest_pull"
 
 
 class RequestLake:
-    """The request lake at ``root`` plus its quarantine table."""
+    """The request lake at ``root``, its quarantine table, and the raw rows of a pull that may still grow."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = TableLog(spark, self.root, partition_by=[schemas.LAKE_PARTITION])
-        self.quarantine = TableLog(spark, f"{self.root}/{QUARANTINE_DIR}")
-        self.newest_pull = TableLog(spark, f"{self.root}/{NEWEST_PULL_DIR}")
+        self.table = LandedTable(spark, self.root, schemas.LAKE_SCHEMA, [schemas.LAKE_PARTITION])
+        self.quarantine = LandedTable(spark, f"{self.root}/{QUARANTINE_DIR}", schemas.QUARANTINE_SCHEMA)
+        self.newest_pull = LandedTable(spark, f"{self.root}/{NEWEST_PULL_DIR}", schemas.FEED_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._rows(self.log.live_files())
-
-    def read_key(self, key: str) -> DataFrame:
-        """The rows that one commit landed."""
-        return self._rows(self.log.files_for_key(key))
+        return self.table.read()
 
     def read_besides(self, pulls: list[int]) -> DataFrame:
-        """The lake without the last landed pull if that is among ``pulls``, which then replace it."""
-        return self._rows(self.log.live_files(self.log.reopened(pulls)))
+        """The lake without a landing that one with these pulls would replace."""
+        return self.table.read(row for row in self.table.live() if row.open_pull not in set(pulls))
 
-    def _rows(self, files: list[str]) -> DataFrame:
-        return self.log.read_files(files, schemas.LAKE_SCHEMA).select(*schemas.LAKE_COLUMNS)
+    def settled_since(self, pull: int | None) -> tuple[DataFrame, int | None]:
+        """Rows landed after ``pull``, without a newest pull that may still grow, and the last pull among them."""
+        last = self.last_pull()
+        rows = [row for row in self.table.live() if row.open_pull != last or last is None]
+        rows = [row for row in rows if pull is None or row.last_pull > pull]
+        return self.table.read(rows), max((row.last_pull for row in rows), default=None)
 
     def read_quarantine(self) -> DataFrame:
-        return self.quarantine.read(schemas.QUARANTINE_SCHEMA)
-
-    def last_pull(self):
-        return self.log.latest_meta("last_pull")
+        return self.quarantine.read()
 
-    def register(self, table_name: str) -> None:
-        self.log.hide_uncommitted()
-        register_partitioned(
-            self.spark, table_name, self.root, schemas.LAKE_SCHEMA, [schemas.LAKE_PARTITION]
-        )
+    def last_pull(self) -> int | None:
+        return max((row.last_pull for row in self.table.finished() if row.last_pull is not None), default=None)
 
-    def refresh(self, table_name: str) -> None:
-        self.log.hide_uncommitted()
-        refresh_partitions(self.spark, table_name)
+    def publish(self, table_name: str) -> None:
+        """Register the lake in the catalog, or bring its entry up to date."""
+        publish(self.spark, table_name, self.table)
 
 
 def to_lake_rows(enriched: DataFrame) -> DataFrame:
@@ -114,17 +108,18 @@ def land_pulls(
     enricher: Enricher,
     key: str,
     start: dt.datetime | None = None,
+    may_grow: bool = False,
 ) -> int:
-    """Type, quarantine, de-duplicate and enrich whole pulls, and append them in one commit.
+    """Type, quarantine, de-duplicate and enrich whole pulls, and land them in one batch.
 
-    ``raw`` holds all rows of ``pulls`` known so far.  If the last landed pull
-    is among them, it is replaced.  Returns the number of valid ids (0 when the
-    key was already committed).
+    ``raw`` holds all rows of ``pulls`` known so far.  If a landing that may
+    grow holds one of them, it is replaced.  Returns the number of valid ids (0
+    when the key has landed before).
     """
-    if lake.log.has_key(key):
+    if lake.table.has(key):
         return 0
     checkpoint_root(spark)
-    lake.quarantine.append_pulls(clean.quarantine_bad_records(raw), pulls, key)
+    lake.quarantine.land(clean.quarantine_bad_records(raw), key, pulls, may_grow)
     typed = clean.cast_request_types(raw)
     if start is not None:
         typed = typed.where(F.col("requested_datetime") >= wall_clock(start))
@@ -136,7 +131,7 @@ def land_pulls(
     ).first()
     n_ids = int(stats["n"])
     new = exclude_landed(first, lake.read_besides(pulls), n_ids, stats["lo"], stats["hi"]) if n_ids else first
-    lake.log.append_pulls(to_lake_rows(enricher.enrich(new)), pulls, key)
+    lake.table.land(to_lake_rows(enricher.enrich(new)), key, pulls, may_grow)
     return n_ids
 
 
@@ -152,11 +147,11 @@ def ingest_pulls(
 ) -> dict:
     """Land every pull after the lake's last landed pull (up to ``upto_pull``).
 
-    The pending pulls (one, in a daily run) are computed together and committed
-    together, whatever their size; a stopped run resumes after the last committed
-    pull.  To catch up in steps, call it with rising ``upto_pull``.  ``start`` keeps only requests made at or after it (a backfill into
-    an empty lake).  When ``table_name`` is given the lake is registered as a
-    catalog table and its partitions refreshed.
+    The pending pulls (one, in a daily run) are computed and landed together; a
+    stopped run resumes after the last landed pull.  To catch up in steps, call
+    it with rising ``upto_pull``.  ``start`` keeps only requests made at or after
+    it (a backfill into an empty lake).  With ``table_name`` the lake is also
+    brought up to date in the catalog.
     """
     last = lake.last_pull()
     pending, pull = feed, F.col("pull_id")
@@ -169,7 +164,7 @@ def ingest_pulls(
         return {"batch_ids": 0, "first_pull": None, "last_pull": last}
     added = land_pulls(spark, lake, pending, pulls, Enricher(gazetteer, layer), key=f"pulls-{pulls[0]}-{pulls[-1]}", start=start)
     if table_name:
-        lake.register(table_name)
+        lake.publish(table_name)
     return {"batch_ids": added, "first_pull": pulls[0], "last_pull": pulls[-1]}
 
 

@@ -1,12 +1,11 @@
 """Loading new lake requests into the warehouse, and keeping current-state tables.
 
-The warehouse is a table kept by a commit log: it may start from existing
-files (an earlier warehouse export) and grows by committed appends.  A load
-computes the cursor (highest loaded id) from committed data only, takes the
-lake rows above it, keeps one row per id (latest update) and appends them in
-one commit.  A load that stops before its commit is invisible, so the cursor
-never moves past missing rows and a retry appends each id once; a load with
-nothing new commits nothing.
+The warehouse may start from existing files (an earlier warehouse export) and
+grows by landings.  A load computes the cursor (highest loaded id) from finished
+landings only, takes the lake rows above it, keeps one row per id (latest update)
+and lands them as one batch.  A load that stops before its end is invisible, so
+the cursor never moves past missing rows and a retry appends each id once; a
+load with nothing new lands nothing.
 """
 
 from __future__ import annotations
@@ -15,13 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curbside import schemas
 from curbside.operators import dedup
 from curbside.operators.clean import TYPED_FEED_SQL
 from curbside.plans.ingest import LAKE_SQL, greatest_row_order
-from curbside.sources.table_log import TableLog
+from curbside.sources.landings import LandedTable
 
 STREAM_START = "stream_start"
 
@@ -31,38 +29,36 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, base_paths: list[str] | None = None):
         self.spark = spark
-        self.log = TableLog(spark, root)
-        if base_paths:
-            self.log.include_existing(base_paths, key="base")
+        self.table = LandedTable(spark, root, schemas.WAREHOUSE_SCHEMA)
+        self.base_paths = list(base_paths or [])
 
     def read(self) -> DataFrame:
-        return self.log.read(schemas.WAREHOUSE_SCHEMA)
+        if not self.base_paths or self.table.replaced_all():
+            return self.table.read()
+        base = self.spark.read.schema(schemas.WAREHOUSE_SCHEMA).parquet(*self.base_paths)
+        return base.unionByName(self.table.read()) if self.table.live() else base
 
-    def read_key(self, key: str) -> DataFrame:
-        return self.log.read_files(self.log.files_for_key(key), schemas.WAREHOUSE_SCHEMA)
+    def read_appended(self) -> DataFrame:
+        """Rows landed after the starting files."""
+        return self.table.read()
 
     def cursor(self):
         return id_cursor(self.read())
 
+    def last_pull(self) -> int | None:
+        """The last pull that the load stream brought."""
+        return max((row.last_pull for row in self.table.finished() if row.last_pull is not None), default=None)
+
     def stream_cursor(self):
         """The id cursor when the load stream first started.
 
-        It is committed once: a restarted stream that took the current cursor
+        It is kept once: a restarted stream that took the current cursor
         instead would skip lower ids that reach the lake late.
         """
-        if not self.log.has_key(STREAM_START):
-            self.log.commit(STREAM_START, [], meta={STREAM_START: self.cursor()})
-        return self.log.latest_meta(STREAM_START)
-
-    def read_appended(self) -> DataFrame:
-        """Rows committed after the starting files (everything but the base)."""
-        files: list[str] = []
-        for entry in self.log.entries():
-            if entry.get("replace"):
-                files = []
-            if entry.get("key") != "base":
-                files.extend(entry.get("files", []))
-        return self.log.read_files(self.log.absolute(files), schemas.WAREHOUSE_SCHEMA)
+        if not self.table.has(STREAM_START):
+            nothing = self.spark.createDataFrame([], schemas.WAREHOUSE_SCHEMA)
+            self.table.land(nothing, STREAM_START, cursor=self.cursor())
+        return next(row.cursor for row in self.table.finished() if row.key == STREAM_START)
 
 
 def id_cursor(rows: DataFrame):
@@ -104,56 +100,37 @@ def load_new_requests(spark: SparkSession, warehouse: Warehouse, lake_rows: Data
     if top is None:
         return None, spark.createDataFrame([], schemas.WAREHOUSE_SCHEMA)
     key = f"load-{cursor}-{top}"
-    warehouse.log.append(pending, key=key, meta={"cursor": top})
-    return key, warehouse.read_key(key)
+    warehouse.table.land(pending, key)
+    return key, warehouse.table.read(row for row in warehouse.table.finished() if row.key == key)
 
 
 def dedupe_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Replace the warehouse, atomically, by one current row per request id."""
+    """Replace the warehouse, in one landing, by one current row per request id."""
     current = dedup.latest_warehouse_version(warehouse.read())
-    warehouse.log.replace(current, key=f"dedupe-{uuid.uuid4().hex[:12]}")
+    warehouse.table.land(current, f"dedupe-{uuid.uuid4().hex[:12]}", replace_all=True)
     return warehouse.read()
 
 
-ID_BUCKET = "id_bucket"
-STATE_SCHEMA = T.StructType(schemas.TYPED_SCHEMA.fields + [T.StructField(ID_BUCKET, T.LongType())])
-
-
 class CurrentState:
     """A table holding the latest delivered version of every request (an upsert by id).
 
-    Rows are kept in partitions of consecutive request ids.  Ids grow with
-    entry time, so a day's updates (new requests and closings of recent ones)
-    fall in a few recent buckets; a merge reads and rewrites only the buckets
-    its updates touch and replaces them in one commit.
+    A merge only lands its own rows; readers take the latest version of each
+    id.  After ``landings`` merges the next one also folds the earlier ones in,
+    so the table never holds many versions of a request for long.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ids_per_bucket: int = 250_000):
-        self.spark = spark
-        self.ids_per_bucket = ids_per_bucket
-        self.log = TableLog(spark, root, partition_by=[ID_BUCKET])
+    def __init__(self, spark: SparkSession, root: str, landings: int = 20):
+        self.table = LandedTable(spark, root, schemas.TYPED_SCHEMA)
+        self.landings = landings
 
     def read(self) -> DataFrame:
-        return self.log.read(STATE_SCHEMA).select(*schemas.TYPED_COLUMNS)
+        return dedup.latest_delivered_version(self.table.read())
 
     def merge(self, typed_updates: DataFrame, key: str) -> None:
         """Merge typed rows: per id, the greatest update wins (then pull, then fetch time)."""
-        if self.log.has_key(key):
-            return
-        bucket = F.floor(F.col("service_request_id") / F.lit(self.ids_per_bucket)).cast("long")
-        updates = typed_updates.withColumn(ID_BUCKET, bucket).checkpoint(eager=True)
-        touched = [r[0] for r in updates.select(ID_BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = self.log.read(STATE_SCHEMA).where(F.col(ID_BUCKET).isin(touched))
-        merged = dedup.keep_greatest(
-            current.unionByName(updates),
-            "service_request_id",
-            [F.col("updated_datetime"), F.col("pull_id"), F.col("fetched_at")],
-        )
-        partitions = [f"{ID_BUCKET}={b}" for b in touched]
-        self.log.replace_partitions(merged, partitions, key=key)
-
+        fold = len(self.table.live()) >= self.landings
+        rows = self.table.read().unionByName(typed_updates) if fold else typed_updates
+        self.table.land(dedup.latest_delivered_version(rows), key, replace_all=fold)
 
 
 # Reference SQL (DuckDB) over the feed, gazetteer, tract and warehouse views.

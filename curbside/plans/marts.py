@@ -9,7 +9,7 @@ pre-aggregated before it is shuffled and never lands whole in one task.
 ``build_marts`` stages the warehouse once, reduces it to the distinct
 (fine keys, id) set that all three marts derive from, checkpoints that set
 into the shared checkpoint folder, and replaces each mart table through its
-commit log.
+landing.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from curbside.schemas import NEIGHBORHOOD
 from curbside.plans.staging import staged_sql
 from curbside.session import checkpoint_root
-from curbside.sources.table_log import TableLog
+from curbside.sources.landings import LandedTable
 
 MEASURE = "daily_requests"
 
@@ -105,7 +105,7 @@ def marts_from_keys(fine: DataFrame) -> dict[str, DataFrame]:
 def build_marts(spark: SparkSession, staged: DataFrame, marts_root: str) -> DataFrame:
     """Rebuild daily_total, daily_by_geo and weekly_by_geo under ``marts_root``.
 
-    Each mart is replaced atomically through its commit log.  Returns one row
+    Each mart is replaced by one landing, so readers see the old or the new one.  Returns one row
     per mart with the number of rows written and the sum of its measure.
     """
     checkpoint_root(spark)
@@ -114,9 +114,9 @@ def build_marts(spark: SparkSession, staged: DataFrame, marts_root: str) -> Data
 
     def rebuild(item):
         name, mart = item
-        log = TableLog(spark, f"{marts_root.rstrip('/')}/{name}")
-        log.replace(mart, key=f"rebuild-{run}")
-        written = log.read(mart.schema)
+        table = LandedTable(spark, f"{marts_root.rstrip('/')}/{name}", mart.schema)
+        table.land(mart, f"rebuild-{run}", replace_all=True)
+        written = table.read()
         stats = written.agg(
             F.count(F.lit(1)).alias("row_count"), F.sum(MEASURE).alias("total_requests")
         ).first()
@@ -130,7 +130,7 @@ def build_marts(spark: SparkSession, staged: DataFrame, marts_root: str) -> Data
 
 
 def read_mart(spark: SparkSession, marts_root: str, name: str, schema) -> DataFrame:
-    return TableLog(spark, f"{marts_root.rstrip('/')}/{name}").read(schema)
+    return LandedTable(spark, f"{marts_root.rstrip('/')}/{name}", schema).read()
 
 
 # Reference SQL (DuckDB) over a `loaded_requests` view, one statement per mart.

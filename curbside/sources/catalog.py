@@ -1,34 +1,51 @@
-"""Registering landed folders as catalog tables.
+"""Landed tables by name: a partitioned catalog table over their folder.
 
-A partitioned Parquet table over a folder reads as empty until its
-partitions are recovered, and partitions added by later landings become
-visible only after another recovery.  ``register_partitioned`` creates the
-table once and ``refresh_partitions`` is called after every landing.
+The table is registered once.  After each landing its partitions are added, those of
+replaced landings dropped, and fields that the landed table gained become columns, NULL
+in older rows.  The catalog only ever names finished landings.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
+from curbside.sources.landings import LANDING, LandedTable
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
+def _ddl(fields) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
-def register_partitioned(
-    spark: SparkSession, name: str, root: str, schema: T.StructType, partition_by: list[str]
-) -> None:
-    """Create an external Parquet table over ``root`` if it does not exist yet."""
-    if not spark.catalog.tableExists(name):
-        cols = ", ".join(f"`{c}`" for c in partition_by)
-        spark.sql(
-            f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet PARTITIONED BY ({cols}) LOCATION '{root}'"
-        )
-    refresh_partitions(spark, name)
+
+def _spec(partition: dict) -> str:
+    return ", ".join(f"`{k}` = " + ("null" if v is None else f"'{v}'") for k, v in partition.items())
 
 
-def refresh_partitions(spark: SparkSession, name: str) -> None:
-    """Make partitions added since the last refresh visible through the table name."""
-    spark.catalog.recoverPartitions(name)
+def _parsed(partition: str) -> dict:
+    """Values of a partition written as ``a=1/b=2``."""
+    pairs = (part.split("=", 1) for part in partition.split("/"))
+    return {k: None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v) for k, v in pairs}
+
+
+def publish(spark: SparkSession, name: str, table: LandedTable) -> None:
+    """Make the current contents of ``table`` readable as ``name``."""
+    fields = [f for f in table.schema.fields if f.name not in table.partition_by]
+    if not spark.catalog.tableExists(name):
+        keys = ", ".join(f"`{c}`" for c in (LANDING, *table.partition_by))
+        parts = [f for f in table.schema.fields if f.name in table.partition_by]
+        columns = _ddl(fields) + f", `{LANDING}` string" + "".join(f", {_ddl([f])}" for f in parts)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{table.root}'")
+    known = set(spark.table(name).columns)
+    added = [f for f in fields if f.name not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(added)})")
+    named = [_parsed(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    live = table.live()
+    gone = [p for p in named if p[LANDING] not in {row.name for row in live}]
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION ({_spec(p)})" for p in gone))
+    new = table.partitions(row for row in live if row.name not in {p[LANDING] for p in named})
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({_spec(p)})" for p in new))
     spark.catalog.refreshTable(name)

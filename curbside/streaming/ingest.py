@@ -3,18 +3,17 @@
 Raw feed files are read as a file stream (files arrive in pull order).  Each
 micro-batch is landed with the same code as the batch ingest: typed, bad
 rows quarantined, de-duplicated to the earliest pull's version, anti-joined
-against the lake, enriched and appended in one commit.  A micro-batch may end
-inside a pull, so the raw rows of its newest pull are kept beside the lake; the
-next one lands that pull again from all of its rows, which replaces the first
-part.  A micro-batch replayed after a restart finds its key committed and lands
+against the lake, enriched and landed.  A micro-batch may end inside a pull, so its
+newest pull is landed apart and its raw rows are kept beside the lake; the next
+micro-batch lands that pull again from all of its rows, which replaces the first
+part.  A micro-batch replayed after a restart finds its landings finished and lands
 nothing twice; the stream's own checkpoint records which files were consumed.
-Readers of the lake see only committed batches while the stream runs.
 
 Optionally the query also keeps the daily distinct-request counts current.
 Because the lake holds each request id in one pull, the per-group distinct
-counts of the pulls add up exactly.  They are kept per batch, those of its
-newest pull apart to be replaced with it, and the mart is their per-group sum, which updates earlier days
-when late rows arrive without any watermark.
+counts of the landings add up exactly.  They are replaced with their landing, and
+the mart is their per-group sum, which updates earlier days when late rows arrive
+without any watermark.
 """
 
 from __future__ import annotations
@@ -28,12 +27,11 @@ from curbside import schemas
 from curbside.plans import marts, staging
 from curbside.plans.enrich import Enricher
 from curbside.plans.ingest import LAKE_SQL, RequestLake, land_pulls, pull_ids
-from curbside.sources.table_log import TableLog
+from curbside.sources.landings import LandedTable
 
 COUNTS_KEYS = marts.DAILY_TOTAL_KEYS
 COUNTS_SCHEMA = T.StructType(
     [
-        T.StructField("pull_id", T.LongType()),
         T.StructField("requested_date", T.DateType()),
         T.StructField("service_categories", T.StringType()),
         T.StructField("agency_categories", T.StringType()),
@@ -54,17 +52,17 @@ def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int =
 
 
 class DailyCounts:
-    """Daily distinct-request counts kept per landed batch; the mart is their sum."""
+    """Daily distinct-request counts kept per lake landing; the mart is their sum."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.log = TableLog(spark, root)
+        self.table = LandedTable(spark, root, COUNTS_SCHEMA)
 
-    def count_pulls(self, lake: RequestLake, pulls: list[int], key: str) -> None:
-        rows = staging.with_staging_columns(lake.read_key(key))
-        self.log.append_pulls(marts.count_requests(rows, ["pull_id", *COUNTS_KEYS]), pulls, key)
+    def count_landing(self, lake: RequestLake, key: str, pulls: list[int], may_grow: bool) -> None:
+        landed = lake.table.read(row for row in lake.table.finished() if row.key == key)
+        self.table.land(marts.count_requests(staging.with_staging_columns(landed), COUNTS_KEYS), key, pulls, may_grow)
 
     def read(self) -> DataFrame:
-        return self.log.read(COUNTS_SCHEMA).groupBy(*COUNTS_KEYS).agg(F.sum(marts.MEASURE).cast("bigint").alias(marts.MEASURE))
+        return self.table.read().groupBy(*COUNTS_KEYS).agg(F.sum(marts.MEASURE).cast("bigint").alias(marts.MEASURE))
 
 
 def start_ingest_stream(
@@ -82,17 +80,20 @@ def start_ingest_stream(
     enricher = Enricher(gazetteer, layer)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        key = f"stream-{batch_id}"
         pulls = pull_ids(batch)
         if not pulls:
             return
-        kept = lake.newest_pull
-        known = [e for e in kept.entries() if e["meta"]["pull"] in pulls and e["key"] != key]
-        earlier = kept.read_files(kept.absolute([f for e in known for f in e["files"]]), schemas.FEED_SCHEMA)
-        kept.append(batch.where(F.col("pull_id") == pulls[-1]), key=key, meta={"pull": pulls[-1]})
-        land_pulls(spark, lake, batch.unionByName(earlier), pulls, enricher, key=key)
-        if counts is not None:
-            counts.count_pulls(lake, pulls, key)
+        newest, kept = pulls[-1], lake.newest_pull
+        key = f"stream-{batch_id}-{pulls[0]}-{newest}"
+        earlier = kept.read(row for row in kept.finished() if row.last_pull in pulls and row.key != key)
+        kept.land(batch.where(F.col("pull_id") == newest), key, [newest])
+        rows = batch.unionByName(earlier)
+        for part, may_grow in ((pulls[:-1], False), ([newest], True)):
+            if part:
+                held = rows.where(F.col("pull_id").between(part[0], part[-1]))
+                land_pulls(spark, lake, held, part, enricher, f"{key}-{part[-1]}", may_grow=may_grow)
+                if counts is not None:
+                    counts.count_landing(lake, f"{key}-{part[-1]}", part, may_grow)
 
     writer = feed_stream(spark, feed_dir, max_files_per_trigger).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint_dir

@@ -1,54 +1,32 @@
-"""The warehouse load as a Structured Streaming query over new lake commits.
-
-The stream's source is the lake's commit log: each new commit file names the
-data files a landing added, so the stream only ever sees committed lake
-files.  Each micro-batch reads those files, keeps rows above the warehouse's
-starting cursor whose id the warehouse does not hold yet, takes the latest
-update per id and appends them in one commit keyed by the micro-batch id.  A
-replayed micro-batch finds its key committed; an id seen again is removed by
-the anti-join, so no id is appended twice.
+"""The warehouse load as a Structured Streaming query over new lake landings.
+
+The stream follows the lake's table of finished landings, so it never sees half a
+batch.  Each micro-batch reads the pulls landed since the last load, keeps rows above
+the warehouse's starting cursor whose id the warehouse does not hold yet, takes the
+latest update per id and lands them as one batch named by the last pull.  A replayed
+micro-batch finds its pulls loaded, so no id is appended twice.  A pull that may still
+grow is loaded once a later one has begun.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside import schemas
-from curbside.plans.ingest import MAX_BROADCAST_IDS, RequestLake
+from curbside.plans.ingest import RequestLake, exclude_landed
 from curbside.plans.load import Warehouse, pending_requests
-from curbside.sources.table_log import COMMITS
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("files", T.ArrayType(T.StringType())),
-    ]
-)
+from curbside.sources.landings import FINISHED, FINISHED_SCHEMA
 
 
-def append_new_requests(warehouse: Warehouse, lake_rows: DataFrame, base_cursor, key: str) -> None:
+def append_new_requests(warehouse: Warehouse, lake_rows: DataFrame, base_cursor, last_pull: int) -> None:
     """Append, once, the latest version of lake ids above ``base_cursor`` not yet in the warehouse."""
-    if warehouse.log.has_key(key):
-        return
     pending = pending_requests(lake_rows, base_cursor).checkpoint(eager=True)
-    stats = pending.agg(F.count(F.lit(1)).alias("n"), F.min("service_request_id").alias("lo"),
-                        F.max("service_request_id").alias("hi")).first()
-    if not stats["n"]:
-        return
-    held = warehouse.read().select("service_request_id").where(
-        F.col("service_request_id").between(stats["lo"], stats["hi"])
-    )
-    ids = pending.select("service_request_id")
-    if stats["n"] <= MAX_BROADCAST_IDS:
-        already = held.join(F.broadcast(ids), "service_request_id", "left_semi").distinct()
-        fresh = pending.join(F.broadcast(already), "service_request_id", "left_anti")
-    else:
-        fresh = pending.join(held, "service_request_id", "left_anti")
-    warehouse.log.append(fresh.select(*schemas.WAREHOUSE_COLUMNS), key=key)
+    ids = F.col("service_request_id")
+    stats = pending.agg(F.count("*").alias("n"), F.min(ids).alias("lo"), F.max(ids).alias("hi")).first()
+    fresh = exclude_landed(pending, warehouse.read(), stats["n"], stats["lo"], stats["hi"]) if stats["n"] else pending
+    warehouse.table.land(fresh.select(*schemas.WAREHOUSE_COLUMNS), f"stream-to-pull-{last_pull}", [last_pull])
 
 
 def start_load_stream(
@@ -56,24 +34,17 @@ def start_load_stream(
     lake: RequestLake,
     warehouse: Warehouse,
     checkpoint_dir: str,
-    max_commits_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the load stream over the lake's commits (from the first one), or go on from its checkpoint."""
+    """Start the load stream over the lake's landings (from the first one), or go on from its checkpoint."""
     base_cursor = warehouse.stream_cursor()
-    commits = (
-        spark.readStream.schema(COMMIT_SCHEMA)
-        .option("maxFilesPerTrigger", max_commits_per_trigger)
-        .json(f"{lake.root}/{COMMITS}")
-    )
+    landings = spark.readStream.schema(FINISHED_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{lake.root}/{FINISHED}")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        names = [r.f for r in batch.select(F.explode("files").alias("f")).collect()]
-        if not names:
-            return
-        lake_rows = lake.log.read_files(lake.log.absolute(names), schemas.LAKE_SCHEMA)
-        append_new_requests(warehouse, lake_rows, base_cursor, key=f"stream-{batch_id}")
+        rows, last = lake.settled_since(warehouse.last_pull())
+        if last is not None:
+            append_new_requests(warehouse, rows, base_cursor, last)
 
-    writer = commits.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
+    writer = landings.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 hours")
     return writer.start()

@@ -115,18 +115,18 @@ def test_api_records_land_as_a_stamped_pull(spark, small_dir):
     assert lake.read().select("service_request_id").distinct().count() == landed["batch_ids"] > 0
 
 
-def test_resume_ignores_uncommitted_partial_files(spark, small_dir):
+def test_resume_ignores_files_of_a_stopped_run(spark, small_dir):
     feed, gaz, layer = _inputs(spark, small_dir)
     pulls = sorted(r.pull_id for r in feed.select("pull_id").distinct().collect())
     stop = pulls[len(pulls) // 2]
     lake = ingest.RequestLake(spark, new_work_dir(spark, "lake-stop"))
     ingest.ingest_pulls(spark, lake, feed, gaz, layer, upto_pull=stop)
-    # a run that wrote and published files of the next pull, then stopped before its commit
+    # a run that wrote files of the next pull, then stopped before its end
     nxt = feed.where(F.col("pull_id") == pulls[len(pulls) // 2 + 1])
     partial = ingest.to_lake_rows(
         jobs.enrich.enrich_requests(clean.cast_request_types(nxt), gaz, layer)
     )
-    lake.log.publish(lake.log.stage(partial))
+    partial.write.partitionBy(schemas.LAKE_PARTITION).parquet(f"{lake.root}/landing=stopped")
     name = f"stopped_lake_{uuid.uuid4().hex[:8]}"
     ingest.ingest_pulls(spark, lake, feed, gaz, layer, table_name=name)
     assert spark.table(name).count() == lake.read().count()
@@ -157,9 +157,9 @@ def test_load_appends_each_new_id_once_and_reload_is_noop(spark, small_dir):
     assert appended.columns == schemas.WAREHOUSE_COLUMNS
     key2, again = load.load_new_requests(spark, wh, lake_rows)
     assert key2 is None and again.count() == 0
-    # a retried load whose rows were staged and published but never committed adds nothing twice
+    # a retried load whose rows were written but never finished adds nothing twice
     wh2 = load.Warehouse(spark, new_work_dir(spark, "wh2"), [tables.table_path(small_dir, "loaded_requests")])
-    wh2.log.publish(wh2.log.stage(load.pending_requests(lake_rows, base_cursor)))
+    load.pending_requests(lake_rows, base_cursor).write.parquet(f"{wh2.table.root}/landing=stopped")
     load.load_new_requests(spark, wh2, lake_rows)
     assert wh2.read().count() == wh.read().count()
 

@@ -91,7 +91,7 @@ def test_lake_anti_join_broadcasts_the_batch_not_the_lake(spark, small_dir):
     lake = ingest.RequestLake(spark, new_work_dir(spark, "lake-plan"))
     ingest.ingest_pulls(spark, lake, feed, gaz, layer, upto_pull=pulls[len(pulls) // 2])
     batch = dedup.first_delivered_version(jobs.clean.cast_request_types(feed.where(F.col("pull_id") > pulls[len(pulls) // 2])))
-    plan = _plan(ingest.exclude_landed(batch, lake, 10, 0, 10**12))
+    plan = _plan(ingest.exclude_landed(batch, lake.read(), 10, 0, 10**12))
     assert "SortMergeJoin" not in plan
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "LeftAnti" in plan
     # the lake is read as its id column only, with the batch's id range pushed to the scan

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from curbside import jobs, schemas
 from curbside.plans import boundaries
-from curbside.sources import csv_files, jdbc, lake_files, paged_api, tables
-from curbside.sources.table_log import ConcurrentCommitError, TableLog
+from curbside.sources import catalog, csv_files, jdbc, lake_files, paged_api, tables
+from curbside.sources.landings import LandedTable
 from curbside.session import new_work_dir
 from tests.compare import rows_of_spark
 
@@ -116,21 +116,22 @@ def test_parquet_batches_with_drifting_columns(spark):
     assert got == [(1, "a", None, None), (2, "b", "9", None)]
 
 
-def test_commit_log_hides_uncommitted_files_and_skips_repeats(spark):
-    log = TableLog(spark, new_work_dir(spark, "log"), partition_by=["m"])
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "v long, m string")
-    log.append(df, key="one")
-    assert log.append(df, key="one") == []
-    log.publish(log.stage(df))  # published but never committed
-    assert log.read(df.schema).count() == 2
-    log.replace(df.limit(1), key="two")
-    assert log.read(df.schema).count() == 1
-    # another writer commits the next sequence number after this writer read the log
-    stale = log.entries()
-    TableLog(spark, log.root).commit("other", [])
-    log.entries = lambda: stale
-    with pytest.raises(ConcurrentCommitError):
-        log.commit("three", [])
+def test_readers_see_finished_landings_once(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "v long, m string")
+    table = LandedTable(spark, new_work_dir(spark, "landed"), df.schema, ["m"])
+    assert table.read().count() == 0
+    assert table.land(df, "one", [1], may_grow=True) and not table.land(df, "one")
+    df.write.partitionBy("m").parquet(f"{table.root}/landing=stopped")  # written but never finished
+    assert table.read().count() == 3
+    name = f"landed_{uuid.uuid4().hex[:8]}"
+    catalog.publish(spark, name, table)
+    assert sorted(r.v for r in spark.table(name).collect()) == [1, 2, 3]
+    table.land(df.limit(1), "two", [1])
+    table.land(df.limit(0), "nothing")
+    catalog.publish(spark, name, table)
+    assert table.read().count() == spark.table(name).count() == 1
+    table.land(df.limit(2), "three", replace_all=True)
+    assert table.read().count() == 2
 
 
 def test_feature_collection_is_valid_geojson(spark, small_dir):

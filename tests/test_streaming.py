@@ -48,7 +48,7 @@ def test_stream_restarted_from_checkpoint_equals_batch_ingest(spark, small_dir):
     assert rows_of_spark(lake.read()) == rows_of_spark(batch)
     want = marts.mart_daily_total(staging.stage_requests(batch.select(*schemas.WAREHOUSE_COLUMNS)))
     assert rows_of_spark(counts.read()) == rows_of_spark(want)
-    # the last landed pull is recorded with the commits
+    # the last landed pull is recorded with the landings
     assert lake.last_pull() == pulls[-1]
 
 
@@ -87,8 +87,28 @@ def test_restarted_load_stream_takes_late_lower_ids(spark):
     rows(schemas.WAREHOUSE_SCHEMA, 10).write.parquet(base)
     root, checkpoint = new_work_dir(spark, "warehouse"), new_work_dir(spark, "load-checkpoint")
     lake = ingest.RequestLake(spark, new_work_dir(spark, "lake"))
-    for key, ids in (("first", (5, 20)), ("second", (15, 20))):
-        lake.log.append(rows(schemas.LAKE_SCHEMA, *ids), key=key)
+    for pull, ids in ((1, (5, 20)), (2, (15, 20))):
+        lake.table.land(rows(schemas.LAKE_SCHEMA, *ids), f"pull-{pull}", [pull])
         warehouse = load.Warehouse(spark, root, base_paths=[base])
         start_load_stream(spark, lake, warehouse, checkpoint).awaitTermination()
     assert sorted(r[0] for r in warehouse.read_appended().select("service_request_id").collect()) == [15, 20]
+
+
+def test_load_stream_started_after_a_pull_landed_again(spark):
+    """A pull that grew is loaded in its last version, once a later pull shows that it is whole."""
+    def rows(schema, *versions):
+        made = spark.createDataFrame(versions, "service_request_id long, status_notes string")
+        return made.select(*(F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+    lake = ingest.RequestLake(spark, new_work_dir(spark, "lake"))
+    warehouse, checkpoint = load.Warehouse(spark, new_work_dir(spark, "warehouse")), new_work_dir(spark, "checkpoint")
+    loaded = lambda: sorted(tuple(r) for r in warehouse.read().select("service_request_id", "status_notes").collect())
+    lake.table.land(rows(schemas.LAKE_SCHEMA, (1, "first")), "a", [7], may_grow=True)
+    start_load_stream(spark, lake, warehouse, checkpoint).awaitTermination()
+    assert loaded() == []
+    lake.table.land(rows(schemas.LAKE_SCHEMA, (1, "later"), (2, "late")), "b", [7], may_grow=True)
+    lake.publish(f"lake_{os.urandom(4).hex()}")
+    lake.table.land(rows(schemas.LAKE_SCHEMA, (3, "next")), "c", [8])
+    for folder in (checkpoint, new_work_dir(spark, "other-checkpoint")):
+        start_load_stream(spark, lake, warehouse, folder).awaitTermination()
+        assert loaded() == [(1, "later"), (2, "late"), (3, "next")]
