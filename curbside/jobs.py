@@ -14,11 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbside import schemas
 from curbside.functions.calendar import wall_clock
-from curbside.operators import clean, geocode, spatial
-from curbside.plans import boundaries, dashboard, enrich, forecast, ingest, load, marts, reports, staging
+from curbside.operators import clean, dedup, geocode, spatial
+from curbside.plans import boundaries, dashboard, enrich, fields, forecast, ingest, load, marts, reports, staging
 from curbside.sources import csv_files, jdbc, tables
 from curbside.sources.landings import LandedTable
 from curbside.session import checkpoint_root, new_work_dir
@@ -187,6 +188,19 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dimension_values(_mart_by_geo(spark, tables_dir))
 
 
+def catalog_new_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land raw records in a catalog table that gains columns with the API; since when each field is delivered."""
+    feed = tables.request_feed(spark, tables_dir)
+    name, root = f"raw_requests_{uuid.uuid4().hex[:8]}", new_work_dir(spark, "raw-requests")
+    bounds = feed.agg(F.min("pull_id"), *(F.percentile_approx("pull_id", q) for q in (0.25, 0.5, 0.75)), F.max("pull_id")).first()
+    before = None
+    for last in sorted({b for b in bounds if b is not None}):
+        part = feed.where(F.col("pull_id") <= last)
+        fields.land_records(spark, name, root, part if before is None else part.where(F.col("pull_id") > before), f"to-{last}")
+        before = last
+    return fields.field_history(spark.table(name) if before is not None else feed)
+
+
 # -- service reports ----------------------------------------------------------
 def response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and third-quartile hours to close per month, neighborhood and service category."""
@@ -341,6 +355,25 @@ def jdbc_warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jdbc.read_parallel(spark, url, "WAREHOUSE", schemas.WAREHOUSE_SCHEMA, properties=props)
 
 
+def sync_warehouse_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a database with the current warehouse, merge the feed's current versions into it, and read it back.
+
+    The database is an in-memory one, as in ``jdbc_warehouse_roundtrip``.
+    """
+    url = f"jdbc:derby:memory:sync_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    held = dedup.latest_warehouse_version(tables.loaded_requests(spark, tables_dir))
+    jdbc.append_rows(held.withColumn("change", F.lit("kept")), url, "WAREHOUSE", props)
+    checkpoint_root(spark)
+    current = enrich.enrich_requests(
+        dedup.latest_delivered_version(typed_feed(spark, tables_dir)), tables.address_book(spark, tables_dir), tract_layer(spark, tables_dir)
+    )
+    once = dedup.latest_by_update(current.select(*schemas.WAREHOUSE_COLUMNS))  # overlapping tracts give several rows
+    jdbc.merge_rows(once, url, "WAREHOUSE", "service_request_id", "updated_datetime", properties=props)
+    schema = T.StructType([*schemas.WAREHOUSE_SCHEMA.fields, T.StructField("change", T.StringType())])
+    return jdbc.read_parallel(spark, url, "WAREHOUSE", schema, properties=props)
+
+
 # -- forecasting ------------------------------------------------------------
 def forecast_daily_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """28-day forecast of daily requests per service category (trend plus weekday effect)."""

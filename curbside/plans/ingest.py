@@ -21,6 +21,7 @@ the anti-join shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,6 +169,30 @@ def ingest_pulls(
     return {"batch_ids": added, "first_pull": pulls[0], "last_pull": pulls[-1]}
 
 
+def land_api_pull(
+    spark: SparkSession,
+    lake: RequestLake,
+    ask: Callable[[str | None, int], DataFrame],
+    gazetteer: DataFrame,
+    layer: DataFrame,
+    table_name: str | None = None,
+) -> DataFrame:
+    """The scheduled pull: ask the API for requests since the lake's newest one and land them.
+
+    ``ask(since, pull_id)`` reads the API's records from a time on (None: all), stamped
+    with the pull, as ``paged_api.read_paged_api`` does; it may add conditions.  The
+    records are fetched once and kept before they are used.  Returns one row per request
+    newly landed; a run that finds nothing new returns none.
+    """
+    checkpoint_root(spark)
+    since, before = cursor_max_time(lake.read()).first()[0], lake.last_pull()
+    pull = 0 if before is None else before + 1
+    ingest_pulls(spark, lake, ask(since, pull).checkpoint(eager=True), gazetteer, layer, table_name=table_name)
+    landed = lake.table.read(row for row in lake.table.finished() if row.last_pull == pull)
+    columns = ["service_request_id", "requested_datetime", "updated_datetime", "pull_id", "page_no", "fetched_at"]
+    return landed.select(*columns).distinct()  # a request in overlapping tracts has a row for each
+
+
 def cursor_max_time(lake_rows: DataFrame) -> DataFrame:
     """Latest request time in the lake, to the second, as yyyy-MM-ddTHH:mm:ss (NULL if none)."""
     return lake_rows.agg(cursor_text(F.max("requested_datetime")).alias("max_requested"))

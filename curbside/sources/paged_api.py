@@ -4,9 +4,15 @@ Each page of the API's result becomes one input partition, so pages are
 fetched in parallel by executors instead of serially by one process.  The
 planner asks the transport how many pages the filtered result has; every
 page is then requested with the same stable order, so no record is skipped
-or returned twice.  The optional ``since`` option is the server-side time
-filter (``requested_datetime >= since``, inclusive); a record whose
-requested time is missing or unreadable is excluded when it is set.
+or returned twice.
+
+Conditions are applied by the API, before download.  The optional ``since``
+option is the time filter (``requested_datetime >= since``, inclusive); a record
+whose requested time is missing or unreadable is excluded when it is set.  Filters on
+the DataFrame that compare a text field with values or NULL are sent too.
+
+As a stream, the source follows the API from its first record on.  The position is
+kept in the query's checkpoint, and only what lies behind it is requested.
 
 Records are JSON objects of text fields; a field absent from a record is
 NULL.  The schema is declared, so an empty result keeps it.
@@ -24,9 +30,22 @@ import json
 import re
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    In,
+    InputPartition,
+    IsNotNull,
+    IsNull,
+    StringStartsWith,
+)
 
 from curbside import schemas
 
@@ -71,77 +90,120 @@ def _to_timestamp(v):
 _CONVERTERS = {"LongType": _to_long, "IntegerType": _to_long, "TimestampNTZType": _to_timestamp}
 
 
+class Conditions(NamedTuple):
+    """What the API is asked for: a least requested time, and (field, operation, value) for other fields."""
+
+    since: dt.datetime | None = None
+    others: tuple = ()
+
+    def where(self) -> str | None:
+        """The conditions in the API's query language."""
+        quoted = lambda v: "'" + str(v).replace("'", "''") + "'"
+        terms = [] if self.since is None else [f"requested_datetime >= '{self.since.isoformat(timespec='seconds')}'"]
+        for field, operation, value in self.others:
+            if operation == "in":
+                terms.append(f"{field} in ({', '.join(map(quoted, value))})")
+            elif operation == "starts":
+                terms.append(f"starts_with({field}, {quoted(value)})")
+            else:
+                terms.append(f"{field} is {'' if value else 'not '}null")
+        return " AND ".join(terms) or None
+
+    def hold(self, record: dict) -> bool:
+        """Whether a record fulfils them, for archives, which can't filter."""
+        if self.since is not None:
+            at = parse_wall_clock(record.get("requested_datetime"))
+            if at is None or at < self.since:
+                return False
+        checks = {"in": lambda v, x: v in x, "starts": lambda v, x: v is not None and v.startswith(x), "null": lambda v, x: (v is None) == x}
+        return all(checks[operation](record.get(field), value) for field, operation, value in self.others)
+
+
+def condition(wanted) -> tuple | None:
+    """A Spark filter as (field, operation, value), or None if the API can't apply it."""
+    if len(wanted.attribute) != 1:
+        return None
+    field = wanted.attribute[0]
+    if isinstance(wanted, (IsNull, IsNotNull)):
+        return field, "null", isinstance(wanted, IsNull)
+    values = [wanted.value] if isinstance(wanted, (EqualTo, StringStartsWith)) else list(wanted.value) if isinstance(wanted, In) else []
+    if not values or not all(isinstance(v, str) for v in values):
+        return None
+    return (field, "starts", values[0]) if isinstance(wanted, StringStartsWith) else (field, "in", tuple(values))
+
+
 class FilePageTransport:
-    """Pages stored as JSON-lines files under ``<folder>/page=<n>/``."""
+    """Pages stored as JSON-lines files under ``<folder>/page=<n>/``; a page never changes once it is there."""
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
 
-    def _fs(self):
-        from pyarrow import fs as pafs
+    def _files(self, folder: str = "") -> tuple:
+        filesystem, root = pafs.FileSystem.from_uri(self.folder)
+        return filesystem, filesystem.get_file_info(pafs.FileSelector(root + folder, allow_not_found=True))
 
-        return pafs.FileSystem.from_uri(self.folder)
+    def page_count(self, conditions: Conditions = Conditions()) -> int:
+        return sum(i.type == pafs.FileType.Directory and i.base_name.startswith("page=") for i in self._files()[1])
 
-    def page_count(self, since: dt.datetime | None) -> int:
-        from pyarrow import fs as pafs
-
-        filesystem, root = self._fs()
-        infos = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
-        pages = [i.base_name for i in infos if i.type == pafs.FileType.Directory and i.base_name.startswith("page=")]
-        return len(pages)
-
-    def fetch(self, page: int, since: dt.datetime | None):
-        from pyarrow import fs as pafs
-
-        filesystem, root = self._fs()
-        folder = f"{root}/page={page}"
-        infos = filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+    def fetch(self, page: int, conditions: Conditions = Conditions()) -> Iterator[dict]:
+        filesystem, infos = self._files(f"/page={page}")
         for info in sorted(infos, key=lambda i: i.path):
             if info.type != pafs.FileType.File or info.base_name.startswith((".", "_")):
                 continue
             with filesystem.open_input_stream(info.path) as stream:
-                for line in stream.read().decode("utf-8").split("\n"):
-                    if not line.strip():
-                        continue
-                    record = json.loads(line)
-                    if since is not None:
-                        ts = parse_wall_clock(record.get("requested_datetime"))
-                        if ts is None or ts < since:
-                            continue
-                    yield record
+                lines = stream.read().decode("utf-8").split("\n")
+            yield from filter(conditions.hold, (json.loads(line) for line in lines if line.strip()))
+
+    end = page_count
+
+    def parts(self, start: int, end: int) -> list:
+        """Pieces of the records between two positions, which count pages here."""
+        return list(range(start, end))
+
+    def fetch_part(self, part: int) -> Iterator[dict]:
+        return self.fetch(part)
 
 
 class HttpPageTransport:
-    """A SODA-style endpoint: count with ``$select=count(*)``, pages with offset paging."""
+    """A SODA-style endpoint: count with ``$select=count(*)``, pages with offset paging.
+
+    ``get`` takes the request's parameters and returns the parsed answer.
+    """
 
-    def __init__(self, url: str, page_size: int = PAGE_SIZE, order: str = DEFAULT_ORDER, timeout: float = 120.0):
+    def __init__(
+        self, url: str, page_size: int = PAGE_SIZE, order: str = DEFAULT_ORDER, timeout: float = 120.0, get: Callable[[dict], list] | None = None
+    ):
         self.url = url
         self.page_size = page_size
         self.order = order
         self.timeout = timeout
+        self.get = get or self._get
 
-    def _where(self, since):
-        return None if since is None else f"requested_datetime >= '{since.isoformat(timespec='seconds')}'"
-
-    def _get(self, params: dict):
-        query = urllib.parse.urlencode({k: v for k, v in params.items() if v is not None})
-        with urllib.request.urlopen(f"{self.url}?{query}", timeout=self.timeout) as resp:
+    def _get(self, params: dict) -> list:
+        with urllib.request.urlopen(f"{self.url}?{urllib.parse.urlencode(params)}", timeout=self.timeout) as resp:
             return json.loads(resp.read().decode("utf-8"))
 
-    def page_count(self, since) -> int:
-        rows = self._get({"$select": "count(*) AS n", "$where": self._where(since)})
-        n = int(rows[0]["n"]) if rows else 0
-        return (n + self.page_size - 1) // self.page_size
-
-    def fetch(self, page: int, since):
-        yield from self._get(
-            {
-                "$limit": self.page_size,
-                "$offset": page * self.page_size,
-                "$order": self.order,
-                "$where": self._where(since),
-            }
-        )
+    def _ask(self, conditions: Conditions, **params) -> list:
+        asked = {f"${k}": v for k, v in {**params, "where": conditions.where()}.items() if v is not None}
+        return self.get(asked)
+
+    def end(self, conditions: Conditions = Conditions()) -> int:
+        """Number of records."""
+        rows = self._ask(conditions, select="count(*) AS n")
+        return int(rows[0]["n"]) if rows else 0
+
+    def page_count(self, conditions: Conditions = Conditions()) -> int:
+        return -(-self.end(conditions) // self.page_size)
+
+    def fetch(self, page: int, conditions: Conditions = Conditions()) -> Iterator[dict]:
+        yield from self._ask(conditions, limit=self.page_size, offset=page * self.page_size, order=self.order)
+
+    def parts(self, start: int, end: int) -> list:
+        """Pieces (offset, size) of the records between two positions."""
+        return [(at, min(self.page_size, end - at)) for at in range(start, end, self.page_size)]
+
+    def fetch_part(self, part: tuple) -> Iterator[dict]:
+        yield from self._ask(Conditions(), limit=part[1], offset=part[0], order=self.order)
 
 
 def make_transport(options: dict):
@@ -157,21 +219,36 @@ def make_transport(options: dict):
     raise ValueError(f"unknown transport {kind!r}")
 
 
+def _row(record: dict, schema) -> tuple:
+    return tuple(_CONVERTERS.get(type(f.dataType).__name__, _to_text)(record.get(f.name)) for f in schema.fields)
+
+
 class PagedApiReader(DataSourceReader):
     def __init__(self, schema, options: dict):
         self.schema = schema
         # Data source options reach the reader with lower-cased names.
         self.options = {str(k).lower(): v for k, v in dict(options).items()}
         since = self.options.get("since")
-        self.since = parse_wall_clock(since) if since else None
-        if since and self.since is None:
+        self.conditions = Conditions(parse_wall_clock(since) if since else None)
+        if since and self.conditions.since is None:
             raise ValueError(f"since must be yyyy-MM-ddTHH:mm:ss, got {since!r}")
         self.stamp = {}
         if "pullid" in self.options:
             self.stamp = {"pull_id": int(self.options["pullid"]), "fetched_at": self.options["fetchedat"]}
 
+    def pushFilters(self, filters):
+        """Have the API apply what it can; Spark checks every filter again on the few records that come."""
+        text = {f.name for f in self.schema.fields if f.dataType.typeName() == "string"}
+        found = []
+        for wanted in filters:
+            made = condition(wanted) if isinstance(wanted, (EqualTo, In, IsNull, IsNotNull, StringStartsWith)) else None
+            if made and made[0] in text:
+                found.append(made)
+            yield wanted
+        self.conditions = self.conditions._replace(others=tuple(found))
+
     def partitions(self):
-        n = make_transport(self.options).page_count(self.since)
+        n = make_transport(self.options).page_count(self.conditions)
         max_pages = self.options.get("maxpages")
         if max_pages is not None:
             n = min(n, int(max_pages))
@@ -180,12 +257,34 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition):
         if partition.value < 0:
             return
-        transport = make_transport(self.options)
-        fields = [(f.name, _CONVERTERS.get(type(f.dataType).__name__, _to_text)) for f in self.schema.fields]
-        for record in transport.fetch(partition.value, self.since):
+        for record in make_transport(self.options).fetch(partition.value, self.conditions):
             if self.stamp:
                 record = {**record, **self.stamp, "page_no": partition.value}
-            yield tuple(conv(record.get(name)) for name, conv in fields)
+            yield _row(record, self.schema)
+
+
+class PagedApiStream(DataSourceStreamReader):
+    """Follows the API; an offset is the transport's position up to which records have been read.
+
+    The API must only ever add records behind those it has served, in the given order.
+    """
+
+    def __init__(self, schema, options: dict):
+        self.schema = schema
+        self.options = {str(k).lower(): v for k, v in dict(options).items()}
+
+    def initialOffset(self):
+        return {"position": 0}
+
+    def latestOffset(self):
+        return {"position": make_transport(self.options).end()}
+
+    def partitions(self, start, end):
+        return [InputPartition(p) for p in make_transport(self.options).parts(start["position"], end["position"])]
+
+    def read(self, partition):
+        for record in make_transport(self.options).fetch_part(partition.value):
+            yield _row(record, self.schema)
 
 
 class PagedApiSource(DataSource):
@@ -201,6 +300,9 @@ class PagedApiSource(DataSource):
     def reader(self, schema):
         return PagedApiReader(schema, self.options)
 
+    def streamReader(self, schema):
+        return PagedApiStream(schema, self.options)
+
 
 def read_paged_api(
     spark: SparkSession,
@@ -229,3 +331,15 @@ def read_paged_api(
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         reader = reader.option("pullId", str(pull_id)).option("fetchedAt", now.isoformat(timespec="microseconds"))
     return reader.load()
+
+
+def stream_paged_api(spark: SparkSession, path: str | None = None, url: str | None = None, order: str = ":id") -> DataFrame:
+    """All records of saved pages or a live endpoint, and those added later, as a stream.
+
+    ``order`` is the endpoint's order of arrival.
+    """
+    spark.dataSource.register(PagedApiSource)
+    reader = spark.readStream.format("paged_api")
+    if url is not None:
+        return reader.option("transport", "http").option("url", url).option("order", order).load()
+    return reader.option("transport", "files").option("path", path).load()
