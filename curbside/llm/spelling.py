@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from curbside.llm.store import written
 from curbside.session import new_work_dir
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 STATE = ("word", "backward", "position", "node", "edits")
 
 
-def words(text: Column) -> Column:
-    """The runs of letters in a text, with A to Z in lower case; NULL has none."""
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(LETTERS), F.lit(0))
+def words(text: Column, least_letters: int = 1) -> Column:
+    """The whole runs of at least so many letters in a text, with A to Z in lower case; NULL has none."""
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lower, F.lit(f"{LETTERS}{{{least_letters},}}"), F.lit(0))
 
 
 def _node(backward: Column, prefix: Column) -> Column:
@@ -42,46 +43,63 @@ def _rest(position: Column) -> Column:
     return F.substr("spelled", position + 1)
 
 
-def trie_edges(spelled: DataFrame) -> DataFrame:
-    """Edges (node, label, initial, child, found) of the tries of ``spelled`` (word, backward, spelled).
+def _spelled() -> Column:
+    return F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word"))
 
-    ``found`` is the word that ends at the child, or NULL.  A prefix is a node if words go on from it in
-    different ways or end there; letters between nodes are part of an edge's label.
+
+def trie_paths(words: DataFrame) -> DataFrame:
+    """The nodes (position, node) that each of ``words`` (word) passes, forward and backward.
+
+    A prefix is a node if words go on from it in different ways or end there.
     """
-    steps = spelled.select("word", "backward", "spelled", F.explode(F.sequence(F.lit(0), F.length("spelled"))).alias("position"))
-    steps = steps.select(
+    steps = words.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("backward")).withColumn("spelled", _spelled())
+    steps = steps.select("word", "backward", "spelled", F.explode(F.sequence(F.lit(1), F.length("spelled"))).alias("position")).select(
         "word", "backward", "position", _node(F.col("backward"), F.substr("spelled", F.lit(1), F.col("position"))).alias("node"),
-        F.substr("spelled", F.col("position") + 1, F.lit(1)).alias("next"),
+        F.ascii(F.substr("spelled", F.col("position") + 1, F.lit(1))).alias("next"),  # 0 at the end
     )
     ways = steps.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"))
-    nodes = ways.where("low <> high or low = ''").select("node")
-    stops = steps.where("position > 0").join(nodes, "node").groupBy("word", "backward").agg(F.array_sort(F.collect_list(F.struct("position", "node"))).alias("stops"))
-    links = stops.join(spelled, ["word", "backward"]).select("word", "backward", "spelled", "stops", F.posexplode("stops").alias("i", "stop"))
-    before = F.when(F.col("i") > 0, F.get("stops", F.col("i") - 1)["position"]).otherwise(0)
-    parent = F.when(F.col("i") > 0, F.get("stops", F.col("i") - 1)["node"]).otherwise(_node(F.col("backward"), F.lit("")))
-    label = F.substr("spelled", before + 1, F.col("stop.position") - before)
-    found = F.when(F.col("stop.position") == F.length("spelled"), F.col("word"))
+    stops = steps.join(ways.where("low <> high or low = 0").select("node"), "node")
+    return stops.groupBy("word", "backward").agg(F.array_sort(F.collect_list(F.struct("position", "node"))).alias("stops"))
+
+
+def trie_edges(paths: DataFrame) -> DataFrame:
+    """The edges (node, label, initial, child, found, onward) of the tries that ``paths`` run through.
+
+    An edge's label holds all letters up to the next node.  ``found`` is the word that
+    ends at the child, or NULL, and ``onward`` the letters that go on from there.
+    """
+    links = paths.select("word", "backward", _spelled().alias("spelled"), "stops", F.posexplode("stops").alias("i", "stop"))
+    last = F.get("stops", F.col("i") - 1)
+    before = F.coalesce(last["position"], F.lit(0))
+    letters = lambda start, n: F.substr("spelled", start + 1, n)
+    ends = F.col("stop.position") == F.length("spelled")
     return links.groupBy(F.col("stop.node").alias("child")).agg(
-        F.first(parent).alias("node"), F.first(label).alias("label"), F.max(found).alias("found")
+        F.first(F.coalesce(last["node"], _node(F.col("backward"), F.lit("")))).alias("node"),
+        F.first(letters(before, F.col("stop.position") - before)).alias("label"), F.max(F.when(ends, F.col("word"))).alias("found"),
+        F.array_join(F.array_sort(F.collect_set(letters(F.col("stop.position"), F.lit(1)))), "").alias("onward"),
     ).withColumn("initial", F.substr("label", F.lit(1), F.lit(1)))
 
 
 def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """All states that the frontier's states reach over one edge, with the word found there, if any."""
-    spelled = F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word"))
-    states = frontier.withColumn("spelled", spelled).withColumn("rest", _rest(F.col("position")))
+    states = frontier.withColumn("spelled", _spelled()).withColumn("rest", _rest(F.col("position")))
     size, middle = F.length("label"), F.floor(F.length("word") / 2)
     moved = lambda by, edits: F.struct((F.col("position") + size + by).cast("int").alias("position"), F.lit(edits).alias("edits"))
     taken = lambda by: F.substr("rest", F.lit(1), size + by)
-    edited = lambda by: F.when((F.length(taken(by)) == size + by) & (F.levenshtein("label", taken(by), 1) == 1), moved(by, 1))
+    # An edit is spent where word and trie first part, and only if the trie goes on with the word's next letter.
+    follows = lambda by: F.when(F.length("rest") == size + by, F.col("found").isNotNull()).otherwise(
+        F.instr("onward", F.substr("rest", size + by + 1, F.lit(1))) > 0
+    )
+    edited = lambda by: F.when((F.length("rest") >= size + by) & follows(by) & (F.levenshtein("label", taken(by), 1) == 1), moved(by, 1))
+    same = F.struct((F.col("position") + size).cast("int").alias("position"), "edits")
+    ways = F.when(F.col("rest").startswith(F.col("label")), F.array(same)).when(
+        (F.col("edits") == 0) & (F.col("position") + size > middle), F.array(*map(edited, (-1, 0, 1)))
+    )
     # The edge that continues the word is found by its first letter; only past the middle are all edges tried.
-    same = F.when(F.col("rest").startswith(F.col("label")), F.struct((F.col("position") + size).cast("int").alias("position"), "edits"))
-    tries = F.col("edits") == 0
-    near = [F.when(tries & (F.col("position") + size > middle), edited(by)) for by in (-1, 0, 1)]
-    opened = tries & (F.col("position") >= middle)
+    opened = (F.col("edits") == 0) & (F.col("position") >= middle)
     followed = states.where(~opened).withColumn("initial", F.substr("rest", F.lit(1), F.lit(1))).join(edges, ["node", "initial"])
     spread = states.where(opened).join(edges.drop("initial"), "node")
-    columns = ["word", "backward", "rest", "child", "found", F.explode(F.filter(F.array(same, *near), lambda s: s.isNotNull())).alias("to")]
+    columns = ["word", "backward", "child", "found", F.explode(F.filter(ways, lambda s: s.isNotNull())).alias("to")]
     reached = followed.select(*columns).union(spread.select(*columns))
     return reached.select("word", "backward", F.col("to.position").alias("position"), F.col("child").alias("node"), F.col("to.edits").alias("edits"), "found")
 
@@ -89,11 +107,14 @@ def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """Every pair (word, near) of distinct ``words`` (word) that differ by one inserted, deleted or replaced letter, both ways."""
     spark = words.sparkSession
-    spelled = words.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("backward")).withColumn(
-        "spelled", F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word"))
+    paths = written(trie_paths(words), "trie-paths")
+    edges = written(trie_edges(paths), "trie-edges")
+    # No edit is tried before the middle, so a word starts from the last node that it passes up to there.
+    start = F.get(F.reverse(F.filter("stops", lambda s: s["position"] <= F.floor(F.length("word") / 2))), F.lit(0))
+    frontier = paths.select(
+        "word", "backward", F.coalesce(start["position"], F.lit(0)).alias("position"),
+        F.coalesce(start["node"], _node(F.col("backward"), F.lit(""))).alias("node"), F.lit(0).alias("edits"),
     )
-    edges = written(trie_edges(spelled), "trie-edges")
-    frontier = spelled.select("word", "backward", F.lit(0).alias("position"), _node(F.col("backward"), F.lit("")).alias("node"), F.lit(0).alias("edits"))
     levels = new_work_dir(spark, "frontier")
     schema, level = frontier.withColumn("found", F.col("word")).schema, 0
     while True:
@@ -105,7 +126,8 @@ def near_words(words: DataFrame) -> DataFrame:
             break
         level += 1
     ends = spark.read.schema(schema).parquet(*(f"{levels}/level={i}" for i in range(level + 1)))
-    ends = ends.where((F.col("edits") == 1) & F.col("found").isNotNull() & (F.col("position") == F.length("word")))
+    # A near word ends with the word after one edit, or one letter earlier without any.
+    ends = ends.where(F.col("found").isNotNull() & (F.col("position") == F.length("word") - 1 + F.col("edits")))
     return ends.select("word", F.col("found").alias("near")).distinct()
 
 
