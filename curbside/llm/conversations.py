@@ -25,7 +25,8 @@ def maximal(turns: DataFrame) -> DataFrame:
     """Distinct turns (conv_id, turn, role, text, segment) of conversations that no other one continues or repeats."""
     one = turns.select("conv_id", "turn", "role", "text").distinct()
     one = one.withColumn("segment", F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(-1)))
-    one = written(one.select("*", *(F.xxhash64(F.lit(k), "turn", "role", "text").alias(f"h{k}") for k in (1, 2))), "turns")
+    given = F.array(*(F.col(c).isNull() for c in ("turn", "role", "text")))  # the hash passes over NULLs
+    one = written(one.select("*", *(F.xxhash64(F.lit(k), given, "turn", "role", "text").alias(f"h{k}") for k in (1, 2))), "turns")
     parts = one.groupBy("conv_id", "segment").agg(
         F.count("*").alias("n"), F.bit_xor("h1").alias("x1"), F.bit_xor("h2").alias("x2"), F.max("turn").alias("last")
     )

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from curbside.llm import prefix_trie, spelling, url_filter
+from curbside.llm import conversations, prefix_trie, spelling, url_filter
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -118,3 +118,9 @@ def test_words_are_runs_of_letters(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     found = {r.i: r.w for r in frame.select("i", spelling.words(frame["text"]).alias("w")).collect()}
     assert found == {0: None, 1: [], 2: ["Über", "straße", "ÉtÉ", "x", "y", "×"], 3: ["a" * 100_000]}
+
+
+def test_a_missing_role_and_a_missing_text_are_different_turns(spark):
+    """The turns are made up."""
+    turns = spark.createDataFrame([(1, 0, "user", None), (2, 0, None, "user")], "conv_id long, turn int, role string, text string")
+    assert {r.conv_id for r in conversations.rendered(turns).collect()} == {1, 2}
