@@ -125,20 +125,16 @@ def choropleth_data(
     tract has drawable geometry in ``layer``, so map clicks resolve to the
     same rows the totals describe.
     """
-    kept = filter_category(mart_by_geo, category)
-    totals = area_totals(kept, level)
-    pairs = (
-        kept.select("tractce", NEIGHBORHOOD)
-        .dropna("any")
-        .where(F.col("tractce").rlike(r"^[0-9]+\z"))
-        .distinct()
-    )
+    if level not in LEVELS:
+        raise ValueError(f"level must be one of {LEVELS}")
+    # One pass over the mart: sums per tract and neighborhood, then the level's total over those.
+    sums = filter_category(mart_by_geo, category).groupBy("tractce", NEIGHBORHOOD).agg(F.sum("daily_requests").alias("part"))
+    totals = sums.withColumn("sum_requests", F.sum("part").over(Window.partitionBy(level)).cast("bigint")).drop("part")
+    pairs = totals.dropna(subset=["tractce", NEIGHBORHOOD]).where(F.col("tractce").rlike(r"^[0-9]+\z"))
     drawable = layer.where(F.col("coordinates").isNotNull()).select(
         F.col("tractce").alias("_drawable")
     ).distinct()
-    rows = pairs.join(totals, level, "inner").join(
-        drawable, F.col("tractce") == F.col("_drawable"), "left"
-    )
+    rows = pairs.join(drawable, F.col("tractce") == F.col("_drawable"), "left")
     rows = rows.withColumn("tract_int", F.col("tractce").try_cast("int")).withColumn("id", F.col(level))
     numbered = Window.partitionBy(F.col("_drawable").isNotNull()).orderBy("tract_int", "tractce", NEIGHBORHOOD)
     rows = rows.withColumn(

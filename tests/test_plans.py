@@ -114,5 +114,5 @@ def test_an_empty_selection_keeps_all_areas(spark):
 
 
 def test_panels_scan_the_warehouse_once(spark, small_dir):
-    for job in (jobs.cross_filtered_trend, jobs.dimension_values):
+    for job in (jobs.cross_filtered_trend, jobs.dimension_values, jobs.choropleth_data, jobs.resolve_selection):
         assert job(spark, small_dir)._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
