@@ -18,8 +18,8 @@ set size and the smallest document id it can reach over links.  No link is lost:
 
 A tile or block is searched from one member at a time against those not yet
 reached, so a large group of copies takes about one comparison a member.  Tiles
-and blocks above ``TILE_SETS`` sets are cut into pairs of parts, which bounds
-a task's memory.
+above ``TILE_SETS`` sets, and blocks whose texts are as many or hold too many
+shingles, are cut into pairs of parts, which bounds a task's memory.
 
 Odd input: texts that are NULL or hold no word have an empty set, link with
 nothing and are their own component; shorter texts than ``SHINGLE`` words form
@@ -31,10 +31,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.components import components
@@ -44,6 +45,7 @@ from curbside.llm.textarrays import LOWER_ASCII, Words, chunks, hash_words, mix,
 SHINGLE = 4
 PERCENT = 85
 TILE_SETS = 4096
+SET_SHINGLES = 500  # a text of a block counts as one set more for every so many shingles
 FREQUENT_SETS = 32  # a shingle that this many sets have among their first is frequent
 FREQUENT_SHINGLES = 200_000  # of those, how many are put last: 1.6 MB in every task
 MAX_BAND = 12  # band k holds sets of 2**(k-1) to 2**k shingles and has signatures of 2**k bits
@@ -111,7 +113,7 @@ def _described(size: int, percent: int, frequent):
         identity = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *identity, pa.array(signatures, pa.binary()), lists], fields=list(_SETS_TYPE))
 
-    return described
+    return described.asNondeterministic()  # else a filter on its result would run it twice
 
 
 def signature_band(n: int, percent: int) -> int:
@@ -166,18 +168,19 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _tiles(rows: DataFrame, *key: str) -> DataFrame:
-    """Rows keyed by ``tile``: one for each value of ``key``, or one for each pair of parts if it has many rows.
+def _tiles(rows: DataFrame, *key: str, weight: Column | None = None) -> DataFrame:
+    """Rows keyed by ``tile``: one for each value of ``key``, or one for each pair of parts if its rows weigh much.
 
     Values of ``key`` that hold the same ids, as the shingles of two copies do, would repeat the same
     comparisons; the smallest of them stands for all.
     """
     hashed = F.xxhash64("id")
     same = {"low": F.sum(hashed.bitwiseAND(0xFFFFFFFF)), "high": F.sum(F.shiftrightunsigned(hashed, 32))}
-    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("members"), *(c.alias(n) for n, c in same.items()))
-    counts = counts.where("members > 1").groupBy("members", *same).agg(F.min(F.struct(*key)).alias("key"))
-    counts = counts.select("members", "key.*")
-    parts = F.ceil(F.col("members") / F.lit(TILE_SETS)).cast("int")
+    weight = F.lit(1) if weight is None else weight
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("members"), F.sum(weight).alias("weight"), *(c.alias(n) for n, c in same.items()))
+    counts = counts.where("members > 1").groupBy("members", "weight", *same).agg(F.min(F.struct(*key)).alias("key"))
+    counts = counts.select("weight", "key.*")
+    parts = F.ceil(F.col("weight") / F.lit(TILE_SETS)).cast("int")
     own = F.pmod(F.hash("id", F.lit(7)), F.col("parts"))
     pairs = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     tile = F.xxhash64(*key, F.least("part", "other"), F.greatest("part", "other"))
@@ -239,11 +242,11 @@ def _exact(size: int, percent: int):
     def linked(batches):
         for table in _groups(batches, "tile"):
             tiles, ids = table["tile"].to_numpy(), table["id"].to_numpy()
-            sets = [s for chunk in table["text"].chunks for s in _sets_of(chunk, size)]
             edges = np.flatnonzero(np.diff(tiles, prepend=tiles[0] - 1, append=tiles[-1] - 1))
+            sets = (s for chunk in table["text"].chunks for s in _sets_of(chunk, size))  # made block by block
             found = [(int(ids[at + i]), int(ids[at + j]))
                      for at, to in zip(edges[:-1], edges[1:], strict=True)
-                     for i, j in spread(to - at, block_links(sets[at:to], percent))]
+                     for i, j in spread(to - at, block_links(list(islice(sets, int(to - at))), percent))]
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return linked
@@ -296,7 +299,8 @@ def similar_groups(
     tiles = tiles.join(one.select("id", "n_shingles", "signature"), "id")
     pairs = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_candidates(percent), "a long, b long")
 
-    blocks = _tiles(components(pairs).withColumnRenamed("component", "block"), "block")
+    blocks = components(pairs).withColumnRenamed("component", "block").join(one.select("id", "n_shingles"), "id")
+    blocks = _tiles(blocks, "block", weight=1 + F.floor(F.col("n_shingles") / SET_SHINGLES)).drop("n_shingles")
     blocks = texts.join(blocks.hint("merge"), "id").repartition("tile").sortWithinPartitions("tile")
     links = blocks.mapInArrow(_exact(size, percent), "a long, b long")
 
