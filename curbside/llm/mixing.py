@@ -7,8 +7,10 @@ spread evenly and shared texts serve the sources that need them most.  The flow
 fixes how much of each pattern a source takes; documents are then selected by a
 seeded hash so that each source meets its quota.
 
-The network holds patterns with at least PATTERN_SHARE of all words, which
-bounds it; texts of rarer patterns count for their own source alone.  Targets
+The network holds patterns with at least PATTERN_SHARE of all words by themselves.
+Rarer ones are pooled by the neediest source among them, the one with the highest
+target for its size, and routed together, so the network is bounded by the number
+of sources and every shared text goes through it.  Targets
 stop at MAX_REPEATS times a source's size, and the excess goes to the others by
 weight, as no document is taken more often.
 
@@ -20,6 +22,7 @@ rows that repeat an id are selected together.
 from __future__ import annotations
 
 import heapq
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,10 +31,13 @@ from curbside.llm.store import written
 
 MAX_REPEATS = 3
 PATTERN_SHARE = 1e-3
+POOL = -1  # stands first in the name of a pool of rare patterns
 BINS = 1024
 GAP_DOCUMENTS = 3  # documents out of turn that may bring a source closer to its quota
 SEED = 17
 
+Route = tuple[tuple[int, ...], int]  # a pattern and one of its sources
+
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -83,24 +89,26 @@ def min_cost_flow(n: int, arcs: list[tuple[int, int, int, int]]) -> list[int]:
             room[e ^ 1] += amount
 
 
-def routed(held: dict[tuple[tuple[int, ...], int], int], targets: list[float]) -> dict[tuple[tuple[int, ...], int], float]:
-    """For each (pattern, source) and its words, how often the source takes them."""
+def routed(held: dict[Route, tuple[int, float]], targets: list[float]) -> dict[Route, float]:
+    """How often a source takes the words of a pattern, given for each such route its words and its part of the different ones."""
     patterns = sorted({pattern for pattern, _ in held})
     first, end = 1 + len(patterns), 1 + len(patterns) + len(targets)
     arcs = []
-    for p, pattern in enumerate(patterns):
-        words = sum(held.get((pattern, s), 0) for s in pattern)
+    node = {pattern: 1 + p for p, pattern in enumerate(patterns)}
+    words, different = dict.fromkeys(patterns, 0), dict.fromkeys(patterns, 0.0)
+    for (pattern, _), (n, part) in sorted(held.items()):
+        words[pattern] += n
+        different[pattern] += part
+    for pattern in patterns:
         # A text in k sources can be taken up to k * MAX_REPEATS times; every further time costs more.
-        once = -(-words // len(pattern))
-        arcs += [(0, 1 + p, once, k) for k in range(len(pattern) * MAX_REPEATS)]
-    routes = []
-    for (pattern, source), words in sorted(held.items()):
-        routes.append((pattern, source))
-        arcs.append((1 + patterns.index(pattern), first + source, MAX_REPEATS * words, 0))
+        once = ceil(different[pattern])
+        arcs += [(0, node[pattern], once, k) for k in range(ceil(MAX_REPEATS * words[pattern] / once))]
+    routes = sorted(held)
+    arcs += [(node[pattern], first + source, MAX_REPEATS * held[pattern, source][0], 0) for pattern, source in routes]
     arcs += [(first + s, end, round(target), 0) for s, target in enumerate(targets)]
     flows = min_cost_flow(end + 1, arcs)
     start = len(arcs) - len(targets) - len(routes)
-    return {key: flows[start + i] / max(held[key], 1) for i, key in enumerate(routes)}
+    return {key: flows[start + i] / held[key][0] for i, key in enumerate(routes)}
 
 
 def plan(
@@ -127,20 +135,21 @@ def plan(
     )
     rows = rows.join(F.broadcast(numbered), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
 
-    shared = rows.groupBy("content").agg(F.sort_array(F.collect_set("s")).alias("pattern")).where(F.size("pattern") > 1)
-    rows = written(rows.join(shared, "content", "left").drop("content"), "documents-by-pattern")
-    held = _held(rows, sizes)
+    need = F.struct(F.col("target") / F.nullif("source_size", F.lit(0)), "s")
+    shared = rows.groupBy("content").agg(F.sort_array(F.collect_set("s")).alias("pattern"), F.max(need)["s"].alias("neediest"))
+    rows = rows.join(shared.where(F.size("pattern") > 1), "content", "left").drop("content")
+    rows = written(rows.withColumn("pattern", F.coalesce("pattern", F.array("s"))), "documents-by-pattern")
+    rows = _pooled(rows, PATTERN_SHARE * sum(sizes))
     rates = spark.createDataFrame(
-        [(list(pattern), s, rate) for (pattern, s), rate in routed(held, targets).items()], "pattern array<int>, s int, rate double"
+        [(list(pattern), s, rate) for (pattern, s), rate in routed(_held(rows), targets).items()], "pattern array<int>, s int, rate double"
     )
-    alone = F.broadcast(rates.where(F.size("pattern") == 1).select("s", F.col("rate").alias("own_rate")))
-    rate = F.least(F.coalesce("rate", "own_rate"), F.lit(float(MAX_REPEATS)))
-    rows = rows.join(F.broadcast(rates), ["pattern", "s"], "left").join(alone, "s", "left").withColumn("rate", rate)
+    rate = F.least(F.coalesce("rate", F.lit(0.0)), F.lit(float(MAX_REPEATS)))
+    rows = rows.join(F.broadcast(rates), ["pattern", "s"], "left").withColumn("rate", rate)
     rows = rows.withColumn("base", F.floor(F.col("rate") + 1e-9).cast("int"))
     # The order in which a source's documents get one more repetition: the seeded draw over the rate's fraction.
     uniform = (F.shiftrightunsigned("draw", 11) + 1) / F.lit(float(1 << 53))
     place = F.when(F.col("base") < MAX_REPEATS, uniform / F.greatest(F.col("rate") - F.col("base"), F.lit(1e-6)))
-    rows = rows.withColumn("place", place).drop("rate", "own_rate", "pattern")
+    rows = rows.withColumn("place", place).drop("rate", "pattern", "n_sources", "neediest")
     last = spark.createDataFrame(_last_taken(rows, targets), "s int, last double, extra array<long>")
     more = (F.col("place") <= F.col("last")) | F.array_contains("extra", F.col("draw"))
     repeats = F.when(F.col("size") > 0, F.col("base") + F.coalesce(more, F.lit(False)).cast("int")).otherwise(0)
@@ -154,16 +163,19 @@ def seeded_draw(key: str, text: str) -> Column:
     return F.xxhash64(F.lit(SEED), F.col(key), F.coalesce(F.col(text), F.lit("")))
 
 
-def _held(rows: DataFrame, sizes: list[int]) -> dict[tuple[tuple[int, ...], int], int]:
-    """Words by pattern and source, with rare patterns left to their source: at most len(sizes) / PATTERN_SHARE."""
-    grouped = rows.where("pattern is not null").groupBy("pattern", "s").agg(F.sum("size").alias("size"))
-    large = grouped.withColumn("all", F.sum("size").over(Window.partitionBy("pattern")))
-    large = large.where(F.col("all") >= PATTERN_SHARE * sum(sizes)).where("size > 0").collect()
-    held = {(tuple(r["pattern"]), r["s"]): r["size"] for r in large}
-    for s, size in enumerate(sizes):
-        rest = size - sum(n for (_, own), n in held.items() if own == s)
-        held[(s,), s] = rest
-    return held
+def _pooled(rows: DataFrame, least: float) -> DataFrame:
+    """``rows`` with n_sources, the size of their pattern, and patterns of under ``least`` words replaced by (POOL, neediest source)."""
+    rows = rows.withColumn("n_sources", F.size("pattern"))
+    sums = rows.where("n_sources > 1").groupBy("pattern").agg(F.sum("size").alias("words"))
+    common = sums.where(F.col("words") >= least).select("pattern", F.lit(True).alias("common"))
+    pool = F.when((F.col("n_sources") > 1) & F.col("common").isNull(), F.array(F.lit(POOL), "neediest"))
+    return rows.join(F.broadcast(common), "pattern", "left").withColumn("pattern", F.coalesce(pool, "pattern")).drop("common")
+
+
+def _held(rows: DataFrame) -> dict[Route, tuple[int, float]]:
+    """Words by pattern and source, and the source's part of the different ones; a text in k sources counts 1 / k in each."""
+    sums = rows.groupBy("pattern", "s").agg(F.sum("size").alias("words"), F.sum(F.col("size") / F.col("n_sources")).alias("part"))
+    return {(tuple(r["pattern"]), r["s"]): (r["words"], r["part"]) for r in sums.where("words > 0").collect()}
 
 
 def _last_taken(rows: DataFrame, targets: list[float]) -> list[tuple[int, float, list[int]]]:
