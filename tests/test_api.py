@@ -57,6 +57,21 @@ def _pages(rows, folder, page):
     return folder[len("file:"):] if folder.startswith("file:") else folder
 
 
+@pytest.mark.parametrize("pushdown", ["true", "false"])
+def test_filters_hold_whether_or_not_the_session_pushes_them_down(spark, pushdown):
+    rows = spark.createDataFrame([("1", "Web"), ("2", "Phone"), ("3", None)], "service_request_id string, source string")
+    folder = new_work_dir(spark, "pages")
+    rows.coalesce(1).write.json(f"{folder}/page=0")
+    before = spark.conf.get(paged_api.PUSHDOWN)
+    spark.conf.set(paged_api.PUSHDOWN, pushdown)
+    try:
+        records = paged_api.read_paged_api(spark, path=folder.removeprefix("file:"))
+        assert records.count() == 3
+        assert [r.service_request_id for r in records.where("source = 'Web'").collect()] == ["1"]
+    finally:
+        spark.conf.set(paged_api.PUSHDOWN, before)
+
+
 def test_scheduled_pull_lands_only_what_is_new(spark, small_dir):
     feed, gazetteer, layer = tables.request_feed(spark, small_dir), tables.address_book(spark, small_dir), jobs.tract_layer(spark, small_dir)
     first = feed.agg(F.min("pull_id")).first()[0]
