@@ -60,19 +60,27 @@ class LandedTable:
         return any(row.key == key for row in self.finished())
 
     def land(
-        self, rows: DataFrame, key: str, pulls: list[int] = (), may_grow: bool = False, replace_all: bool = False, cursor: int | None = None
+        self, rows: DataFrame, key: str, pulls: list[int] = (), may_grow: bool = False, replace_all: bool = False, cursor: int | None = None,
+        pieces_per_file: int | None = None,
     ) -> bool:
         """Write a batch once; False if a batch with this key has landed before.
 
         ``pulls`` names the feed pulls that the batch holds.  If the last of them
         ``may_grow``, a later batch that holds this pull again replaces this one.
+        With ``pieces_per_file`` a file gets up to so many partitions of ``rows`` as they
+        are, which suits partitions of even size: no row is shuffled.
         """
         earlier = self.finished()
         if any(row.key == key for row in earlier):
             return False
         name = f"n{len(earlier)}-{uuid.uuid4().hex[:8]}"
         # Rebalancing joins small pieces to few files and splits a partition value that holds many rows.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        rows = rows.select(*self.schema.names)
+        if pieces_per_file:
+            cores = self.spark.sparkContext.defaultParallelism
+            balanced = rows.coalesce(max(cores, -(-rows.rdd.getNumPartitions() // pieces_per_file)))
+        else:
+            balanced = rows.hint("rebalance", *self.partition_by)
         balanced.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*self.partition_by).parquet(f"{self.root}/{LANDING}={name}")
         replaced = [ALL] if replace_all else [row.name for row in earlier if row.open_pull in set(pulls)]
         last = max(pulls, default=None)

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.sources.landings import LandedTable
 
 
+PAGES_PER_FILE = 16
+
+
 def start_api_stream(records: DataFrame, table: LandedTable, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the records of ``paged_api.stream_paged_api`` to ``table``; go on from the checkpoint if there is one.
 
@@ -16,7 +19,7 @@ def start_api_stream(records: DataFrame, table: LandedTable, checkpoint_dir: str
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        table.land(batch, f"batch-{batch_id}")
+        table.land(batch, f"batch-{batch_id}", pieces_per_file=PAGES_PER_FILE)  # pages are of even size
 
     writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

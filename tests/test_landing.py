@@ -7,8 +7,9 @@ from curbside import jobs, schemas
 from curbside.functions.calendar import wall_clock
 from curbside.operators import clean, dedup
 from curbside.plans import ingest, load
-from curbside.session import new_work_dir
+from curbside.session import checkpoint_root, new_work_dir
 from curbside.sources import paged_api, tables
+from curbside.sources.landings import LandedTable
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck
 
@@ -210,3 +211,15 @@ LANDING_SQL = [
 def test_landing_job_matches_sql(spark, mid_dir, name, const):
     sql = getattr(ingest, const, None) or getattr(load, const)
     assert_same_rows(getattr(jobs, name)(spark, mid_dir), duck(mid_dir), sql)
+
+
+def test_even_pieces_land_in_few_files_without_a_shuffle(spark):
+    checkpoint_root(spark)
+    rows = spark.range(0, 400, 1, 40)
+    table = LandedTable(spark, new_work_dir(spark, "pieces"), rows.schema)
+    table.land(rows, "a", pieces_per_file=5)
+    in_file = {}
+    for row in table.read().select("id", F.input_file_name().alias("file")).collect():
+        in_file[row.id] = row.file
+    assert sorted(in_file) == list(range(400)) and len(set(in_file.values())) == 8
+    assert all(in_file[i] == in_file[i - i % 10] for i in in_file)  # each piece of ten went whole into one file
