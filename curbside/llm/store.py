@@ -6,13 +6,6 @@ later cost a reread, not a recomputation, and every executor sees the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from curbside.session import written
 
-from curbside.session import new_work_dir
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet below spark.checkpoint.dir and return it read back."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["written"]

@@ -33,7 +33,7 @@ from curbside.operators.clean import TYPED_FEED_SQL
 from curbside.plans.enrich import Enricher, enrich_sql
 from curbside.sources.catalog import publish
 from curbside.sources.landings import LandedTable
-from curbside.session import checkpoint_root
+from curbside.session import checkpoint_root, written
 
 MAX_BROADCAST_IDS = 5_000_000
 QUARANTINE_DIR = "_quarantine"
@@ -124,7 +124,7 @@ def land_pulls(
     typed = clean.cast_request_types(raw)
     if start is not None:
         typed = typed.where(F.col("requested_datetime") >= wall_clock(start))
-    first = dedup.first_delivered_version(typed).checkpoint(eager=True)
+    first = written(dedup.first_delivered_version(typed), "first-versions")
     stats = first.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("service_request_id").alias("lo"),
@@ -187,7 +187,7 @@ def land_api_pull(
     checkpoint_root(spark)
     since, before = cursor_max_time(lake.read()).first()[0], lake.last_pull()
     pull = 0 if before is None else before + 1
-    ingest_pulls(spark, lake, ask(since, pull).checkpoint(eager=True), gazetteer, layer, table_name=table_name)
+    ingest_pulls(spark, lake, written(ask(since, pull), "api-records"), gazetteer, layer, table_name=table_name)
     landed = lake.table.read(row for row in lake.table.finished() if row.last_pull == pull)
     columns = ["service_request_id", "requested_datetime", "updated_datetime", "pull_id", "page_no", "fetched_at"]
     return landed.select(*columns).distinct()  # a request in overlapping tracts has a row for each
