@@ -47,37 +47,48 @@ def _spelled() -> Column:
     return F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word"))
 
 
+def _bit(letter: Column) -> Column:
+    """A letter, given by its code point, as one of 64 bits.  Letters may share a bit, so a set bit tells that one may be there."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), letter % 64)
+
+
 def trie_paths(words: DataFrame) -> DataFrame:
-    """The nodes (position, node) that each of ``words`` (word) passes, forward and backward.
+    """The nodes (position, node, onward) that each of ``words`` (word) passes, forward and backward.
 
-    A prefix is a node if words go on from it in different ways or end there.
+    A prefix is a node if words go on from it in different ways or end there.  ``onward``
+    has the bits of all letters that go on from the node.  One word that passes the node
+    brings them, the one that ends there if there is such a word; for others it is NULL.
     """
     steps = words.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("backward")).withColumn("spelled", _spelled())
     steps = steps.select("word", "backward", "spelled", F.explode(F.sequence(F.lit(1), F.length("spelled"))).alias("position")).select(
         "word", "backward", "position", _node(F.col("backward"), F.substr("spelled", F.lit(1), F.col("position"))).alias("node"),
         F.ascii(F.substr("spelled", F.col("position") + 1, F.lit(1))).alias("next"),  # 0 at the end
     )
-    ways = steps.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"))
-    stops = steps.join(ways.where("low <> high or low = 0").select("node"), "node")
-    return stops.groupBy("word", "backward").agg(F.array_sort(F.collect_list(F.struct("position", "node"))).alias("stops"))
+    turn = F.when(F.col("next") == 0, F.lit(-(1 << 63))).otherwise(F.xxhash64("word"))
+    ways = steps.groupBy("node").agg(
+        F.min("next").alias("low"), F.max("next").alias("high"), F.min(turn).alias("first"),
+        F.bit_or(F.when(F.col("next") > 0, _bit(F.col("next"))).otherwise(0)).alias("onward"),
+    )
+    stops = steps.join(ways.where("low <> high or low = 0").select("node", "first", "onward"), "node")
+    stop = F.struct("position", "node", F.when(turn == F.col("first"), F.col("onward")).alias("onward"))
+    return stops.groupBy("word", "backward").agg(F.array_sort(F.collect_list(stop)).alias("stops"))
 
 
 def trie_edges(paths: DataFrame) -> DataFrame:
     """The edges (node, label, initial, child, found, onward) of the tries that ``paths`` run through.
 
     An edge's label holds all letters up to the next node.  ``found`` is the word that
-    ends at the child, or NULL, and ``onward`` the letters that go on from there.
+    ends at the child, or NULL, and ``onward`` has the bits of the letters that go on from there.
     """
     links = paths.select("word", "backward", _spelled().alias("spelled"), "stops", F.posexplode("stops").alias("i", "stop"))
     last = F.get("stops", F.col("i") - 1)
     before = F.coalesce(last["position"], F.lit(0))
-    letters = lambda start, n: F.substr("spelled", start + 1, n)
+    label = F.substr("spelled", before + 1, F.col("stop.position") - before)
     ends = F.col("stop.position") == F.length("spelled")
-    return links.groupBy(F.col("stop.node").alias("child")).agg(
-        F.first(F.coalesce(last["node"], _node(F.col("backward"), F.lit("")))).alias("node"),
-        F.first(letters(before, F.col("stop.position") - before)).alias("label"), F.max(F.when(ends, F.col("word"))).alias("found"),
-        F.array_join(F.array_sort(F.collect_set(letters(F.col("stop.position"), F.lit(1)))), "").alias("onward"),
-    ).withColumn("initial", F.substr("label", F.lit(1), F.lit(1)))
+    return links.where("stop.onward is not null").select(
+        F.col("stop.node").alias("child"), F.coalesce(last["node"], _node(F.col("backward"), F.lit(""))).alias("node"),
+        label.alias("label"), F.substr(label, F.lit(1), F.lit(1)).alias("initial"), F.when(ends, F.col("word")).alias("found"), "stop.onward",
+    )
 
 
 def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
@@ -88,7 +99,7 @@ def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     taken = lambda by: F.substr("rest", F.lit(1), size + by)
     # An edit is spent where word and trie first part, and only if the trie goes on with the word's next letter.
     follows = lambda by: F.when(F.length("rest") == size + by, F.col("found").isNotNull()).otherwise(
-        F.instr("onward", F.substr("rest", size + by + 1, F.lit(1))) > 0
+        F.col("onward").bitwiseAND(_bit(F.ascii(F.substr("rest", size + by + 1, F.lit(1))))) != 0
     )
     edited = lambda by: F.when((F.length("rest") >= size + by) & follows(by) & (F.levenshtein("label", taken(by), 1) == 1), moved(by, 1))
     same = F.struct((F.col("position") + size).cast("int").alias("position"), "edits")

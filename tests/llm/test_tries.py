@@ -8,6 +8,7 @@ import re
 import pytest
 
 from curbside.llm import conversations, prefix_trie, spelling, url_filter
+from curbside.llm.store import written
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -113,6 +114,17 @@ def test_spelling_variants(spark):
     assert spelling.variants(got.select("word", "n").limit(0)).count() == 0
 
 
+def test_every_trie_edge_comes_once(spark, capsys):
+    words = spark.createDataFrame([(w,) for w in ("hello", "help", "helped", "jello", "élan")], "word string")
+    edges = spelling.trie_edges(written(spelling.trie_paths(words), "paths"))
+    edges.explain()
+    assert "Exchange" not in capsys.readouterr().out  # they need no shuffle
+    got = collections.Counter((r.label, r.found) for r in edges.collect())
+    forward = [("hel", None), ("lo", "hello"), ("p", "help"), ("ed", "helped"), ("jello", "jello"), ("élan", "élan")]
+    backward = [("olle", None), ("h", "hello"), ("j", "jello"), ("pleh", "help"), ("depleh", "helped"), ("nalé", "élan")]
+    assert got == collections.Counter(forward + backward)
+
+
 def test_words_are_runs_of_letters(spark):
     texts = [None, "", "Über-Straße, ÉTÉ x2y ×", "a" * 100_000]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
